@@ -58,7 +58,8 @@ def ingest_batch(lines: DataFrame, target: str, batch: str | None = None) -> Dat
     """
     spark = lines.sparkSession
     batch = batch or uuid.uuid4().hex
-    done = committed_files(spark, target).select("source_file")
+    # A retried batch must not see its own earlier commit rows.
+    done = committed_files(spark, target).where(F.col("batch") != batch).select("source_file")
     fresh = L.distinct_lines(lines).join(done, "source_file", "left_anti")
 
     staging = f"{target}/staging/batch={batch}"

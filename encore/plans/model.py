@@ -41,10 +41,18 @@ class ItemModel:
     score_policy: str = "simple"
 
     def fit(self, events: DataFrame, path: str | None = None) -> "FittedItemModel":
+        """Fit from a play log: valid, de-duplicated plays summed per pair."""
         check_norm(self.norm)
-        spark = events.sparkSession
+        return self.fit_interactions(interactions_from_events(events), path)
+
+    def fit_interactions(
+        self, interactions: DataFrame, path: str | None = None
+    ) -> "FittedItemModel":
+        """Fit from an interactions table (user_id, song_id, play_count, last_played)."""
+        check_norm(self.norm)
+        spark = interactions.sparkSession
         home = path or job_folder(spark, "model")
-        interactions = _store(interactions_from_events(events), f"{home}/interactions")
+        interactions = _store(interactions, f"{home}/interactions")
         popularity = _store(song_popularity(interactions), f"{home}/popularity")
         neighbors = _store(
             song_neighbors(interactions, self.n_neighbors), f"{home}/neighbors"
@@ -100,15 +108,15 @@ class FittedItemModel:
             F.count_distinct("song_id").cast("bigint").alias("songs"),
             F.count(F.lit(1)).cast("bigint").alias("pairs"),
         )
-        rows = self.neighbors.agg(F.count(F.lit(1)).cast("bigint").alias("neighbour_rows"))
-        return sizes.join(rows, how="inner").select(
+        neighbour_rows = self.neighbors.count()
+        return sizes.select(
             F.lit(int(p.n_neighbors)).cast("int").alias("n_neighbors"),
             F.lit(p.norm).alias("norm"),
             F.lit(p.score_policy).alias("score_policy"),
             "users",
             "songs",
             "pairs",
-            "neighbour_rows",
+            F.lit(neighbour_rows).cast("bigint").alias("neighbour_rows"),
             F.least(F.lit(max(1, int(p.n_neighbors))).cast("bigint"), F.col("songs"))
             .cast("int")
             .alias("effective_neighbors"),
