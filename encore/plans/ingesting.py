@@ -189,3 +189,10 @@ def ingest_landing_files(spark: SparkSession, root: str) -> DataFrame:
     """Validate, load and quarantine every landed file; the per-file report."""
     target = job_folder(spark, "landing")
     return ingest_landing(read_landing_rows(spark, root), target)
+
+
+ACCEPTED_PLAYS_SQL = f"""
+WITH {_LANDED_SQL},
+v AS (SELECT source_file, bool_or(error IS NOT NULL) AS rejected FROM e GROUP BY source_file)
+SELECT DISTINCT e.source_file, user_id, song_id, play_count, last_played, o AS data_origin
+FROM e JOIN v USING (source_file) WHERE NOT v.rejected"""

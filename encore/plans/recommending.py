@@ -130,6 +130,17 @@ def neighbors_with_catalog(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- model
 
 
+FIT_ITEM_MODEL_SQL = f"""
+WITH {VALID_PLAYS_SQL}, {similarity_sql(SIM.usable_neighbors(DEFAULT_N))}
+SELECT CAST({DEFAULT_N} AS INTEGER) AS n_neighbors, 'l2' AS norm, 'simple' AS score_policy,
+       CAST((SELECT COUNT(DISTINCT user_id) FROM cells) AS BIGINT) AS users,
+       CAST((SELECT COUNT(DISTINCT song_id) FROM cells) AS BIGINT) AS songs,
+       CAST((SELECT COUNT(*) FROM cells) AS BIGINT) AS pairs,
+       CAST((SELECT COUNT(*) FROM nbrs) AS BIGINT) AS neighbour_rows,
+       CAST(least({DEFAULT_N}, (SELECT COUNT(DISTINCT song_id) FROM cells)) AS INTEGER)
+         AS effective_neighbors"""
+
+
 def fit_item_model(
     spark: SparkSession,
     root: str,

@@ -4,6 +4,7 @@ when the input arrives in several files and the job stops in between."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from encore.plans import incremental as INC
@@ -46,9 +47,8 @@ def test_refresh_matches_batch_lists(spark, sf0001):
 
 def land_in_parts(spark, events, folder, parts):
     """Write the log as ``parts`` files in arrival order; returns their paths."""
-    ranked = events.withColumn("part", F.ntile(parts).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("ingested_at", "user_id")
-    ))
+    order = Window.orderBy("ingested_at", "user_id")
+    ranked = events.withColumn("part", F.ntile(parts).over(order))
     paths = []
     for i in range(1, parts + 1):
         path = f"{folder}/part-{i:03d}"
