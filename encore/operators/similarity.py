@@ -94,13 +94,26 @@ def cooccurrence(interactions: DataFrame, block_rows: int | None = None) -> Data
         spread.alias("left_block"),
         F.col("block").alias("right_block"),
     )
+    # Each unordered pair is built and summed once (lower id first), then
+    # mirrored, which halves the join output and the aggregation shuffle.
     pairs = left.join(right, ["user_id", "left_block", "right_block"]).where(
-        F.col("song_id") != F.col("other_song_id")
+        F.col("song_id") < F.col("other_song_id")
     )
-    return pairs.groupBy("song_id", "other_song_id", "sq", "other_sq").agg(
+    half = pairs.groupBy("song_id", "other_song_id").agg(
         F.sum(F.col("c") * F.col("other_c")).cast("bigint").alias("dot"),
         F.count(F.lit(1)).alias("shared_listeners"),
+        F.max("sq").alias("sq"),
+        F.max("other_sq").alias("other_sq"),
     )
+    mirror = half.select(
+        F.col("other_song_id").alias("song_id"),
+        F.col("song_id").alias("other_song_id"),
+        "dot",
+        "shared_listeners",
+        F.col("other_sq").alias("sq"),
+        F.col("sq").alias("other_sq"),
+    )
+    return half.unionByName(mirror)
 
 
 def cosine(dot: str = "dot", sq: str = "sq", other_sq: str = "other_sq"):
