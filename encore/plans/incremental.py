@@ -21,6 +21,7 @@ from encore.plans.model import ItemModel
 from encore.session import job_folder
 from encore.sources.tables import read_play_events
 
+
 def _day():
     return F.to_date("ingested_at")
 

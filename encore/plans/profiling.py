@@ -8,7 +8,6 @@ serve as independent checks of the jobs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from encore.operators import plays as P
 from encore.operators import profile as R
