@@ -1,4 +1,4 @@
-"""Recommender jobs against brute-force SQL, plus the model's own contract."""
+"""Recommender jobs against brute-force SQL, plus the model's own guarantees."""
 
 from __future__ import annotations
 

@@ -54,7 +54,7 @@ def test_union_keeps_every_row(spark, sf0001):
     assert synthetic.agg(F.min("user_id")).first()[0] == top + 1
 
 
-def test_cohort_shape_on_reference_clusters(spark):
+def test_cohort_shape_on_fixed_clusters(spark):
     clusters = [
         [101, 104, 109, 110, 111, 112],
         [103, 106, 113, 114, 115, 116],
