@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from encore.session import shared_root
+
 _PART = "__rank_part"
 _POS = "__rank_pos"
 
@@ -21,6 +23,7 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
     ``order`` must be a total order (end it with a unique key); ties are then
     impossible and the ranks have no gaps.
     """
+    shared_root(df.sparkSession)
     ordered = (
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
