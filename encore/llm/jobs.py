@@ -11,12 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.bpe import encode_texts
+from encore.llm.chat import format_windows, read_windows
 from encore.llm.decontaminate import find_contamination
 from encore.llm.language import fit_language_model, identify_language
 from encore.llm.near_copies import group_near_copies
+from encore.llm.page_text import extract_text
 from encore.llm.quality import judge_documents
+from encore.llm.sharding import shard_documents
+from encore.llm.storage import written
+from encore.llm.url_filter import Rule, filter_urls
+from encore.llm.warc import archive_folder, read_archives, write_archives
 from encore.sources.tables import read_table
 
+URL_RULES = [
+    Rule("net/", "block"),
+    Rule("example.net/en/", "allow"),
+    Rule("example.com/de/", "block"),
+    Rule("org/fr/", "allow"),
+]
 HELD_OUT_FOLD = 1
 FOLDS = 3
 
@@ -66,3 +78,56 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_copy_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with the class of near copies it belongs to."""
     return group_near_copies(read_table(spark, sf_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return extract_text(read_table(spark, sf_dir, "pages"))
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether the URL of every page is allowed, by rule or by learned score."""
+    return filter_urls(read_table(spark, sf_dir, "pages"), URL_RULES)
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Turns and loss text of every conversation as read back from its formatted windows."""
+    windows = written(format_windows(conversations), "chat-windows")
+    turns = F.array_sort(F.collect_list(F.struct("n", "role", "text", "loss_text")))
+    read = read_windows(windows).groupBy("conv_id").agg(turns.alias("turns"))
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    loss = F.concat_ws("", F.transform("turns", lambda t: t["loss_text"]))
+    sizes = windows.groupBy("conv_id").agg(F.sum(F.length("formatted")).alias("formatted_chars"))
+    return read.join(sizes, "conv_id").select(
+        "conv_id",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(F.concat_ws("", lines), 256).alias("turns_sha256"),
+        F.length(loss).cast("bigint").alias("loss_chars"),
+        F.sha2(loss, 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Shard and slot of every document, in 16 shards of near-equal bytes."""
+    docs = read_table(spark, sf_dir, "documents").select(
+        "doc_id", "text", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")
+    )
+    return shard_documents(docs, 16, carry=("text_crc32",)).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page as read back from the archives it was written to."""
+    folder = archive_folder(spark)
+    archives = write_archives(read_table(spark, sf_dir, "pages"), folder)
+    return read_archives(archives, folder).select(
+        F.col("key").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )

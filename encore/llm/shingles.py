@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,6 +11,8 @@ import pyarrow.compute as pc
 # Bytes hashed together; a longer word is hashed on its own.
 CHUNK_BYTES = 1 << 20
 BASE = 0x9E3779B97F4A7C15 | 1
+# Bytes of text handled at once, so that a task's memory doesn't depend on text length.
+BATCH_BYTES = 4 << 20
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -25,6 +29,19 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most BATCH_BYTES of text, or of one row."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
+        ends = np.cumsum(sizes, dtype=np.int64)
+        start = 0
+        while start < len(batch):
+            done = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, done + BATCH_BYTES, "right")))
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
 class ShingleHasher:
     """Hashes runs of ``size`` words of lower-cased texts.
 
