@@ -41,7 +41,9 @@ def parse_integer(col: Column) -> Column:
     """A decimal numeral truncated toward zero as bigint; null when not a numeral."""
     text = present(col)
     numeric = F.when(text.rlike(DECIMAL_NUMERAL), text)
-    return numeric.try_cast("decimal(38,9)").try_cast("bigint")
+    # Only the digits before the point count; "-.5" has none and is 0.
+    whole = F.regexp_replace(numeric, r"\..*$", "")
+    return F.when(whole.isin("", "+", "-"), F.lit("0")).otherwise(whole).try_cast("bigint")
 
 
 def parse_time(col: Column) -> Column:

@@ -112,9 +112,12 @@ def file_verdicts(checked: DataFrame) -> DataFrame:
     per_file = checked.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("raw_rows"),
         F.min(_check_rank()).alias("worst"),
-        F.count_if(
-            F.col("raw_data_origin").isNotNull() & is_missing(F.col("raw_data_origin"))
-        ).alias("missing_values"),
+        # A file that is null on every line has no such column, so nothing is missing.
+        F.when(
+            F.count("raw_data_origin") > 0, F.count_if(is_missing(F.col("raw_data_origin")))
+        )
+        .otherwise(0)
+        .alias("missing_values"),
     )
     return per_file.select(
         "source_file",

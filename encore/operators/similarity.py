@@ -105,15 +105,15 @@ def cooccurrence(interactions: DataFrame, block_rows: int | None = None) -> Data
         F.max("sq").alias("sq"),
         F.max("other_sq").alias("other_sq"),
     )
-    mirror = half.select(
-        F.col("other_song_id").alias("song_id"),
-        F.col("song_id").alias("other_song_id"),
-        "dot",
-        "shared_listeners",
-        F.col("other_sq").alias("sq"),
-        F.col("sq").alias("other_sq"),
+    columns = ["song_id", "other_song_id", "sq", "other_sq"]
+    swapped = ["other_song_id", "song_id", "other_sq", "sq"]
+    # Both directions come from one row, so the pair join runs once.
+    directions = F.array(
+        *[F.struct(*[F.col(x).alias(name) for x, name in zip(order, columns)]) for order in (columns, swapped)]
+    )
+    return half.select(F.explode(directions).alias("p"), "dot", "shared_listeners").select(
+        "p.song_id", "p.other_song_id", "dot", "shared_listeners", "p.sq", "p.other_sq"
     )
-    return half.unionByName(mirror)
 
 
 def cosine(dot: str = "dot", sq: str = "sq", other_sq: str = "other_sq"):

@@ -1,94 +1,68 @@
-"""A seeded synthetic listener cohort with clustered tastes.
+"""A reproducible cohort of invented listeners whose tastes follow a play log.
 
-Listeners are split into three taste clusters of six songs. At 0-based
-position r in their cluster a listener plays the song max(1, 9 - r + j)
-times, j in {-1, 0, 1} drawn from a seeded hash, on day
-4 + (i + 4 + r) mod 10 of October 2023 (i = the listener's 0-based index).
-Each cluster has a bridge song, added with 2 plays on 14 October when it is
-not already in the cluster: cluster 0 and 1 bridge to their own second song,
-cluster 2 to the first song of cluster 0.
+The log's most played songs are dealt in turn to taste groups. Each invented
+listener belongs to one group and plays all its songs, the group's favourite
+most. Listeners of the last group also know the first group's favourite, so the
+groups are connected.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-CLUSTERS = 3
-CLUSTER_SIZE = 6
+GROUPS = 3
+GROUP_SONGS = 6
+FAVOURITE_PLAYS = 9
+BRIDGE_PLAYS = 2
+FIRST_DAY = "2023-10-04"
+DAYS = 11
 
 
-def bridge_positions() -> list[tuple[int, int]]:
-    """(cluster, position) of each cluster's bridge song, by cluster."""
-    return [(0, 1), (1, 1), (0, 0)]
+def taste_groups(interactions: DataFrame) -> DataFrame:
+    """``song_id``, ``taste`` and ``place`` (0: most played) of the top songs."""
+    totals = interactions.groupBy("song_id").agg(F.sum("play_count").alias("plays"))
+    top = totals.orderBy(F.col("plays").desc(), "song_id").limit(GROUPS * GROUP_SONGS)
+    # The window holds the few top songs only.
+    turn = F.row_number().over(Window.orderBy(F.col("plays").desc(), "song_id")) - 1
+    return top.select("song_id", (turn % GROUPS).alias("taste"), F.floor(turn / GROUPS).alias("place"))
 
 
-def synthetic_cohort(
-    spark: SparkSession,
-    clusters: list[list[int]],
-    n_users: int = 10,
-    seed: int = 42,
-    first_user_id: int = 4,
-) -> DataFrame:
-    """Rows user_id, song_id, play_count, last_played of the cohort."""
-    songs = spark.createDataFrame(
-        [(c, p, s) for c, members in enumerate(clusters) for p, s in enumerate(members)],
-        "cluster int, position int, song_id bigint",
+def free_user_ids(events: DataFrame, count: int) -> DataFrame:
+    """The ``count`` smallest positive ids that the log doesn't hold, with their ``taste``."""
+    taken = events.select("user_id").distinct()
+    highest = taken.count() + count
+    free = events.sparkSession.range(1, highest + 1).join(taken, F.col("id") == F.col("user_id"), "left_anti")
+    chosen = free.orderBy("id").limit(count)
+    return chosen.select(
+        F.col("id").alias("user_id"), ((F.row_number().over(Window.orderBy("id")) - 1) % GROUPS).alias("taste")
     )
-    users = spark.range(n_users).select(
-        (F.col("id") + F.lit(first_user_id)).alias("user_id"),
-        F.col("id").cast("int").alias("i"),
-        F.pmod(F.col("id"), F.lit(len(clusters))).cast("int").alias("cluster"),
-    )
-    jitter = F.pmod(F.xxhash64(F.lit(seed), F.col("user_id"), F.col("position")), F.lit(3)) - 1
-    day = F.lit(4) + F.pmod(F.col("i") + F.lit(4) + F.col("position"), F.lit(10))
-    base = users.join(F.broadcast(songs), "cluster").select(
+
+
+def _drawn(seed: int, purpose: str, choices: int) -> Column:
+    """0 up to ``choices`` - 1, the same for the same seed, listener and song."""
+    return F.pmod(F.xxhash64(F.lit(seed), F.lit(purpose), "user_id", "song_id"), F.lit(choices)).cast("int")
+
+
+def synthetic_cohort(events: DataFrame, interactions: DataFrame, n_users: int = 10, seed: int = 42) -> DataFrame:
+    """Rows user_id, song_id, play_count, last_played of the cohort."""
+    songs = taste_groups(interactions)
+    users = free_user_ids(events, n_users)
+    own = users.join(songs, "taste").select(
         "user_id",
         "song_id",
-        F.greatest(F.lit(1), F.lit(9) - F.col("position") + jitter).cast("bigint").alias(
-            "play_count"
-        ),
-        F.make_timestamp_ntz(
-            F.lit(2023), F.lit(10), day, F.lit(0), F.lit(0), F.lit(0)
-        ).alias("last_played"),
+        (F.lit(FAVOURITE_PLAYS - 1) - F.col("place") + _drawn(seed, "plays", 3)).alias("play_count"),
     )
-    bridges = [
-        (c, clusters[bc][bp])
-        for c, (bc, bp) in enumerate(bridge_positions()[: len(clusters)])
-        if bc < len(clusters) and bp < len(clusters[bc]) and clusters[bc][bp] not in clusters[c]
-    ]
-    if not bridges:
-        return base
-    bridge = spark.createDataFrame(bridges, "cluster int, song_id bigint")
-    extra = users.join(F.broadcast(bridge), "cluster").select(
-        "user_id",
-        "song_id",
-        F.lit(2).cast("bigint").alias("play_count"),
-        F.make_timestamp_ntz(F.lit(2023), F.lit(10), F.lit(14), F.lit(0), F.lit(0), F.lit(0)).alias(
-            "last_played"
-        ),
+    favourite = songs.where("taste = 0 and place = 0").select(F.lit(GROUPS - 1).alias("taste"), "song_id")
+    bridges = users.join(favourite, "taste").select("user_id", "song_id", F.lit(BRIDGE_PLAYS).alias("play_count"))
+    day = F.date_add(F.lit(FIRST_DAY).cast("date"), _drawn(seed, "day", DAYS))
+    return own.unionByName(bridges).select(
+        "user_id", "song_id", F.col("play_count").cast("bigint"), day.cast("timestamp_ntz").alias("last_played")
     )
-    return base.unionByName(extra)
-
-
-def clusters_from_popularity(interactions: DataFrame) -> list[list[int]]:
-    """Three clusters of six from the 18 most played songs, in rank order.
-
-    A fixed-size top list (a bounded limit) is the only thing brought to the
-    driver.
-    """
-    totals = interactions.groupBy("song_id").agg(F.sum("play_count").alias("plays"))
-    top = [
-        r.song_id
-        for r in totals.orderBy(F.col("plays").desc(), F.col("song_id").asc())
-        .limit(CLUSTERS * CLUSTER_SIZE)
-        .collect()
-    ]
-    return [top[i : i + CLUSTER_SIZE] for i in range(0, len(top), CLUSTER_SIZE) if top[i:]]
 
 
 def union_with_origin(events: DataFrame, cohort: DataFrame) -> DataFrame:
-    """All play-log rows tagged 'original' followed by the cohort tagged 'synthetic'."""
+    """All play-log rows tagged 'original' together with the cohort tagged 'synthetic'."""
     cols = ["user_id", "song_id", "play_count", "last_played"]
     original = events.select(*cols, F.lit("original").alias("data_origin"))
     synthetic = cohort.select(*cols, F.lit("synthetic").alias("data_origin"))

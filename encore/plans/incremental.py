@@ -12,6 +12,9 @@ de-duplication of the whole log.
 
 from __future__ import annotations
 
+import uuid
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -36,22 +39,33 @@ def _log(spark: SparkSession, target: str) -> DataFrame:
         return spark.createDataFrame([], LOG_SCHEMA)
 
 
+def merged_rows(spark: SparkSession, target: str) -> dict:
+    """Rows of the log that each merged day held when it was last merged."""
+    deltas = _log(spark, target).where("kind = 'delta'")
+    latest = deltas.groupBy("day").agg(F.max(F.col("version").cast("bigint")).alias("n"))
+    return {r["day"]: r["n"] for r in latest.collect()}
+
+
 def merged_days(spark: SparkSession, target: str) -> list:
-    return sorted(
-        r.day for r in _log(spark, target).where("kind = 'delta'").select("day").distinct().collect()
-    )
+    return sorted(merged_rows(spark, target))
 
 
 def merge_days(events: DataFrame, target: str, days: list | None = None) -> list:
-    """Merge the given (default: all not yet merged) arrival days; returns them."""
+    """Merge arrival days that have rows not yet merged; returns them.
+
+    A day is merged anew, as a whole, if it has grown since. ``days`` limits the
+    work to some days.
+    """
     spark = events.sparkSession
-    done = set(merged_days(spark, target))
-    if days is None:
-        days = [r.day for r in events.select(_day().alias("day")).distinct().collect()]
-    todo = sorted(d for d in days if d not in done)
+    done = merged_rows(spark, target)
+    counted = events.groupBy(_day().alias("day")).count().collect()
+    found = {r["day"]: r["count"] for r in counted if days is None or r["day"] in days}
+    todo = sorted(day for day, rows in found.items() if done.get(day) != rows)
     if not todo:
         return []
-    batch = events.withColumn("day", _day()).where(F.col("day").isin(todo)).drop("day")
+    # The range on the stored time lets the scan skip older files and row groups.
+    start, end = (F.lit(str(day)).cast("timestamp_ntz") for day in (todo[0], todo[-1] + timedelta(days=1)))
+    batch = events.where((F.col("ingested_at") >= start) & (F.col("ingested_at") < end) & _day().isin(todo))
     delta = (
         valid_plays(batch)
         .withColumn("day", _day())
@@ -64,26 +78,35 @@ def merge_days(events: DataFrame, target: str, days: list | None = None) -> list
     delta.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "day"
     ).parquet(f"{target}/deltas")
-    spark.createDataFrame([(d, "delta", None) for d in todo], LOG_SCHEMA).coalesce(1).write.mode(
-        "append"
-    ).parquet(f"{target}/log")
+    _append_log(spark, target, [(day, "delta", str(found[day])) for day in todo])
     return todo
 
 
-def _base(spark: SparkSession, target: str):
-    bases = _log(spark, target).where("kind = 'base'").orderBy(F.col("day").desc()).limit(1).collect()
-    if not bases:
-        return None, None
-    return bases[0].day, spark.read.parquet(f"{target}/base/{bases[0].version}")
+def _append_log(spark: SparkSession, target: str, rows: list) -> None:
+    spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{target}/log")
+
+
+def _base(spark: SparkSession, target: str) -> tuple[set, DataFrame | None]:
+    """Days folded into the newest base that still holds, and its rows.
+
+    A base is out of date once one of its days has been merged again.
+    """
+    merged = merged_rows(spark, target)
+    bases: dict[str, dict] = {}
+    for row in _log(spark, target).where("kind like 'base %'").collect():
+        bases.setdefault(row["kind"].removeprefix("base "), {})[row["day"]] = int(row["version"])
+    valid = {name: days for name, days in bases.items() if all(merged[d] == n for d, n in days.items())}
+    if not valid:
+        return set(), None
+    name = max(valid, key=lambda name: len(valid[name]))
+    return set(valid[name]), spark.read.parquet(f"{target}/base/{name}")
 
 
 def current_interactions(spark: SparkSession, target: str) -> DataFrame:
-    """The merged table: latest base plus committed deltas of later days."""
-    upto, base = _base(spark, target)
-    days = [d for d in merged_days(spark, target) if upto is None or d > upto]
-    parts = []
-    if base is not None:
-        parts.append(base)
+    """The merged table: a base plus the deltas of all days outside it."""
+    folded, base = _base(spark, target)
+    days = [d for d in merged_days(spark, target) if d not in folded]
+    parts = [] if base is None else [base]
     if days:
         deltas = spark.read.parquet(f"{target}/deltas").where(F.col("day").isin(days)).drop("day")
         parts.append(deltas.select("user_id", "song_id", "play_count", "last_played"))
@@ -99,17 +122,13 @@ def current_interactions(spark: SparkSession, target: str) -> DataFrame:
 
 
 def compact(spark: SparkSession, target: str) -> None:
-    """Fold every merged day into a new base version and record it."""
-    days = merged_days(spark, target)
-    if not days:
+    """Fold every merged day into a new base and record which days it holds."""
+    merged = merged_rows(spark, target)
+    if not merged:
         return
-    version = f"upto-{days[-1].isoformat()}"
-    current_interactions(spark, target).write.mode("overwrite").parquet(
-        f"{target}/base/{version}"
-    )
-    spark.createDataFrame([(days[-1], "base", version)], LOG_SCHEMA).coalesce(1).write.mode(
-        "append"
-    ).parquet(f"{target}/log")
+    name = uuid.uuid4().hex
+    current_interactions(spark, target).write.parquet(f"{target}/base/{name}")
+    _append_log(spark, target, [(day, f"base {name}", str(rows)) for day, rows in merged.items()])
 
 
 def upsert_interactions(spark: SparkSession, root: str) -> DataFrame:

@@ -9,8 +9,9 @@ Target folder layout:
 
 A batch writes its data folders first and its commit rows last. Readers see
 only batches named in ``commits``, so a batch that stopped half way is
-invisible and its files are taken again by the next run. Files already in
-``commits`` are skipped, which also loads a file that lands twice only once.
+invisible and its files are taken again by the next run. Lines already loaded
+are skipped, so a file that lands twice is loaded once. If more lines of a loaded
+file arrive, the whole file is judged again and its new verdict replaces the old.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from encore.operators import landing as L
 from encore.session import job_folder
 from encore.sources.tables import read_landing_rows
 
-COMMIT_SCHEMA = "source_file string, batch string, status string"
+COMMIT_SCHEMA = "source_file string, batch string, status string, n_lines bigint"
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -39,14 +40,19 @@ def committed_files(spark: SparkSession, target: str) -> DataFrame:
     return _read_or_empty(spark, f"{target}/commits", COMMIT_SCHEMA)
 
 
+def _latest(commits: DataFrame) -> DataFrame:
+    """The batch that holds each file whole: the one that saw the most of its lines."""
+    return commits.groupBy("source_file").agg(F.max_by("batch", F.struct("n_lines", "batch")).alias("batch"))
+
+
 def committed(spark: SparkSession, target: str, table: str) -> DataFrame:
-    """Rows of ``plays``, ``quarantine`` or ``reports`` from committed batches."""
-    batches = committed_files(spark, target).select("batch").distinct()
+    """Rows of ``plays``, ``quarantine`` or ``reports`` from each file's latest committed batch."""
     try:
         data = spark.read.parquet(f"{target}/{table}")
     except AnalysisException:
         return None
-    return data.join(F.broadcast(batches), "batch", "left_semi").drop("batch")
+    latest = _latest(committed_files(spark, target))
+    return data.join(latest, ["source_file", "batch"], "left_semi").drop("batch")
 
 
 def ingest_batch(lines: DataFrame, target: str, batch: str | None = None) -> DataFrame:
@@ -59,11 +65,23 @@ def ingest_batch(lines: DataFrame, target: str, batch: str | None = None) -> Dat
     spark = lines.sparkSession
     batch = batch or uuid.uuid4().hex
     # A retried batch must not see its own earlier commit rows.
-    done = committed_files(spark, target).where(F.col("batch") != batch).select("source_file")
-    fresh = L.distinct_lines(lines).join(done, "source_file", "left_anti")
-
+    done = _latest(committed_files(spark, target).where(F.col("batch") != batch))
+    checked = L.line_checks(L.distinct_lines(lines))
+    try:
+        staged = spark.read.parquet(f"{target}/staging").join(done, ["source_file", "batch"], "left_semi")
+    except AnalysisException:
+        staged = None
+    if staged is not None:
+        known = staged.select(checked.columns)
+        fresh = checked.join(known, ["source_file", "line_no"], "left_anti")
+        # A file that gets more lines is judged again with all of them.
+        grown = known.join(fresh.select("source_file").distinct(), "source_file", "left_semi")
+        checked = fresh.unionByName(grown)
     staging = f"{target}/staging/batch={batch}"
-    L.line_checks(fresh).write.mode("overwrite").parquet(staging)
+    # Written under a name of its own first, since it may read what it replaces.
+    part = f"{target}/incoming/{batch}-{uuid.uuid4().hex}"
+    checked.write.parquet(part)
+    spark.read.parquet(part).write.mode("overwrite").parquet(staging)
     checked = spark.read.parquet(staging)
 
     verdicts = L.file_verdicts(checked)
@@ -78,9 +96,9 @@ def ingest_batch(lines: DataFrame, target: str, batch: str | None = None) -> Dat
     ).parquet(f"{target}/quarantine/batch={batch}")
 
     # Commit last: one small file naming every file this batch loaded.
-    report.select("source_file", F.lit(batch).alias("batch"), "status").coalesce(1).write.mode(
-        "append"
-    ).parquet(f"{target}/commits")
+    report.select(
+        "source_file", F.lit(batch).alias("batch"), "status", F.col("raw_rows").alias("n_lines")
+    ).coalesce(1).write.mode("append").parquet(f"{target}/commits")
     return report
 
 
@@ -112,11 +130,11 @@ t AS (
 p AS (
   SELECT *,
     CASE WHEN regexp_full_match(u, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
-         THEN CAST(trunc(TRY_CAST(u AS DECIMAL(38, 9))) AS BIGINT) END AS user_id,
+         THEN TRY_CAST(regexp_replace(regexp_replace(u, '\..*$', ''), '^[+-]?$', '0') AS BIGINT) END AS user_id,
     CASE WHEN regexp_full_match(s, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
-         THEN CAST(trunc(TRY_CAST(s AS DECIMAL(38, 9))) AS BIGINT) END AS song_id,
+         THEN TRY_CAST(regexp_replace(regexp_replace(s, '\..*$', ''), '^[+-]?$', '0') AS BIGINT) END AS song_id,
     CASE WHEN regexp_full_match(c, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
-         THEN CAST(trunc(TRY_CAST(c AS DECIMAL(38, 9))) AS BIGINT) END AS play_count,
+         THEN TRY_CAST(regexp_replace(regexp_replace(c, '\..*$', ''), '^[+-]?$', '0') AS BIGINT) END AS play_count,
     CASE WHEN regexp_full_match(lp, '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?')
          THEN TRY_CAST(lp AS TIMESTAMP) END AS last_played
   FROM t
@@ -160,7 +178,8 @@ v AS (
          WHEN bool_or(error = 'bad_date') THEN 'bad_date'
          WHEN bool_or(error = 'bad_number') THEN 'bad_number'
          WHEN bool_or(error = 'not_positive') THEN 'not_positive' END AS reason,
-    COUNT(*) FILTER (WHERE raw_data_origin IS NOT NULL AND o IS NULL) AS missing_values
+    CASE WHEN COUNT(raw_data_origin) > 0 THEN COUNT(*) FILTER (WHERE o IS NULL) ELSE 0 END
+      AS missing_values
   FROM e GROUP BY source_file
 ),
 c AS (SELECT DISTINCT source_file, user_id, song_id, play_count, last_played, o FROM e),

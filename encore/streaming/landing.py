@@ -3,8 +3,8 @@
 Each micro-batch runs the batch loader with the micro-batch number as its
 batch name: a batch retried after a failure rewrites its own folders, files
 committed by earlier batches are skipped, and a file that lands again later
-is not loaded twice. A landed CSV file is expected to arrive whole within one
-micro-batch, as it does when each landed file is one file of the stream.
+is not loaded twice. A landed file may be spread over several micro-batches: it
+is judged again, as a whole, whenever more of its lines arrive.
 """
 
 from __future__ import annotations

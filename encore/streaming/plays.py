@@ -128,8 +128,8 @@ def hourly_plays_table(spark: SparkSession, work: str) -> DataFrame:
         F.sum("plays").cast("bigint").alias("plays"),
         F.count(F.lit(1)).alias("listeners"),
     ).select(
-        F.col("hour").alias("window_start"),
-        (F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+        F.col("hour").cast("timestamp_ntz").alias("window_start"),
+        (F.col("hour").cast("timestamp_ntz") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
         "records",
         "plays",
         "listeners",
@@ -194,23 +194,17 @@ def monitor_quality(
 ):
     """Per arrival hour: rows, nulls, non-positive counts, exact copies, late rows.
 
-    Rows are counted per distinct row and arrival hour; the watermark on the
-    arrival time lets state of past hours go.
+    Rows are counted per distinct row and arrival hour, read off the stored
+    time in whatever time zone the session has. No row is dropped for lateness.
     """
     late = F.timestamp_diff("MICROSECOND", F.col("last_played"), F.col("ingested_at")) > F.lit(
         late_after_hours * 3_600_000_000
     )
     rows = (
         play_stream(spark, source, max_files)
-        .withColumn("arrival", event_time("ingested_at"))
-        .withWatermark("arrival", "2 hours")
-        .groupBy(F.window("arrival", HOUR).alias("w"), *PLAY_COLUMNS)
+        .withColumn("window_start", F.date_trunc("hour", "ingested_at").cast("timestamp_ntz"))
+        .groupBy("window_start", *PLAY_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
-        .select(
-            F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-            *PLAY_COLUMNS,
-            "copies",
-        )
         .select(
             "window_start",
             *PLAY_COLUMNS,

@@ -50,21 +50,21 @@ def test_union_keeps_every_row(spark, sf0001):
     assert original.exceptAll(four).count() == 0 and four.exceptAll(original).count() == 0
     synthetic = expanded.where("data_origin = 'synthetic'")
     assert expanded.count() == events.count() + synthetic.count()
-    top = events.agg(F.max("user_id")).first()[0]
-    assert synthetic.agg(F.min("user_id")).first()[0] == top + 1
+    assert synthetic.join(events, "user_id").count() == 0
 
 
-def test_cohort_shape_on_fixed_clusters(spark):
-    clusters = [
-        [101, 104, 109, 110, 111, 112],
-        [103, 106, 113, 114, 115, 116],
-        [102, 105, 107, 108, 117, 118],
-    ]
-    rows = synthetic_cohort(spark, clusters).collect()
+def test_cohort_follows_the_most_played_songs(spark):
+    """Eighteen songs, song s played 100 - s times, so the ranks are the ids."""
+    events = spark.createDataFrame([(u, s, 100 - s) for u, s in zip([2, 4] * 10, range(20))], "user_id long, song_id long, play_count long")
+    rows = synthetic_cohort(events, events).collect()
     assert len(rows) == 63
-    assert {r.user_id for r in rows} == set(range(4, 14))
-    bridged = {r.user_id for r in rows if r.song_id == 101 and r.play_count == 2}
-    assert bridged == {6, 9, 12}
-    assert all(1 <= r.play_count <= 10 for r in rows)
-    again = synthetic_cohort(spark, clusters).collect()
-    assert sorted(rows) == sorted(again)
+    users = sorted({r.user_id for r in rows})
+    assert users == [1, 3, 5, 6, 7, 8, 9, 10, 11, 12]
+    for r in rows:
+        taste = users.index(r.user_id) % 3
+        if r.song_id % 3 == taste:
+            assert abs(r.play_count - (9 - r.song_id // 3)) <= 1
+        else:
+            assert (taste, r.song_id, r.play_count) == (2, 0, 2)
+        assert 4 <= r.last_played.day <= 14 and r.last_played.hour == 0
+    assert sorted(rows) == sorted(synthetic_cohort(events, events).collect())
