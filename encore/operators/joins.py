@@ -1,29 +1,20 @@
-"""Join helpers that keep broadcasts behind a measured size."""
+"""Join sides whose size Spark knows before it plans the join."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest row count a side may have to be shipped whole to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-BROADCAST_ROWS_CONF = "encore.broadcast.maxRows"
+from encore.session import job_folder
 
 
-def broadcast_limit(df: DataFrame) -> int:
-    value = df.sparkSession.conf.get(BROADCAST_ROWS_CONF, None)
-    return int(value) if value else DEFAULT_BROADCAST_ROWS
+def with_known_size(df: DataFrame, name: str = "join-side") -> DataFrame:
+    """``df`` written to shared storage and read again.
 
-
-def sized_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
-
-    The side is persisted and counted first, so the check uses its real size
-    and the join reuses the materialised rows. A larger side is returned
-    unmarked and the planner falls back to a shuffle join.
+    Spark then knows its bytes and broadcasts it only if they are below
+    ``spark.sql.autoBroadcastJoinThreshold``. The rows are computed once and no
+    cache has to be released.
     """
-    limit = broadcast_limit(df) if max_rows is None else max_rows
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = kept.count()
-    return F.broadcast(kept) if rows <= limit else kept
+    spark = df.sparkSession
+    folder = job_folder(spark, name)
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)

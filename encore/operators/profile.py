@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.operators.joins import sized_broadcast
 from encore.operators.ranking import global_rank
 
 
@@ -175,7 +174,7 @@ def arrival_lag(events: DataFrame) -> DataFrame:
 
 def artist_popularity(interactions: DataFrame, songs: DataFrame) -> DataFrame:
     """Artists ranked by plays of their catalogue songs, with listeners and songs."""
-    catalogue = sized_broadcast(songs.select("song_id", "artist_id", "artist_name"))
+    catalogue = songs.select("song_id", "artist_id", "artist_name")
     joined = interactions.join(catalogue, "song_id")
     totals = joined.groupBy("artist_id").agg(
         F.max("artist_name").alias("artist_name"),
@@ -195,7 +194,7 @@ def unplayed_songs(interactions: DataFrame, songs: DataFrame) -> DataFrame:
 
 def orphan_plays(plays: DataFrame, songs: DataFrame) -> DataFrame:
     """Valid plays of songs missing from the catalogue, per song."""
-    catalogue = sized_broadcast(songs.select("song_id"))
+    catalogue = songs.select("song_id")
     orphans = plays.join(catalogue, "song_id", "left_anti")
     return orphans.groupBy("song_id").agg(
         F.count(F.lit(1)).alias("records"),

@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.operators.joins import sized_broadcast
-
 PERSONALIZED = "personalizado"
 FALLBACK_UNKNOWN_USER = "popularidade_usuario_desconhecido"
 FALLBACK_NO_CANDIDATES = "popularidade_sem_candidatos"
@@ -45,12 +43,10 @@ def unseen_candidates(interactions: DataFrame, neighbors: DataFrame) -> DataFram
     seeds = interactions.select(
         "user_id", F.col("song_id").alias("seed_song_id"), F.col("play_count").alias("seed_plays")
     )
-    lists = sized_broadcast(
-        neighbors.select(
-            F.col("song_id").alias("seed_song_id"),
-            F.col("neighbor_id").alias("song_id"),
-            "similarity",
-        )
+    lists = neighbors.select(
+        F.col("song_id").alias("seed_song_id"),
+        F.col("neighbor_id").alias("song_id"),
+        "similarity",
     )
     expanded = seeds.join(lists, "seed_song_id")
     heard = interactions.select("user_id", "song_id")
@@ -69,40 +65,41 @@ def candidate_scores(candidates: DataFrame, score_policy: str = "simple") -> Dat
     )
 
 
-def top_k(scores: DataFrame, k: int) -> DataFrame:
-    """The k best candidates per user by rounded score, then song id."""
-    k = check_k(k)
+def ranked_candidates(scores: DataFrame) -> DataFrame:
+    """Every candidate with its rank per listener, by rounded score, then song id."""
     order = [F.round(F.col("score"), SCORE_PLACES).desc(), F.col("song_id").asc()]
     w = Window.partitionBy("user_id").orderBy(*order)
-    return (
-        scores.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
-        .select(
-            "user_id",
-            F.col("rank").cast("int"),
-            "song_id",
-            F.col("score").cast("double"),
-            F.lit(PERSONALIZED).alias("origin"),
-        )
+    return scores.select(
+        "user_id",
+        F.row_number().over(w).alias("rank"),
+        "song_id",
+        F.col("score").cast("double").alias("score"),
+        F.lit(PERSONALIZED).alias("origin"),
     )
 
 
-def fallback_unknown(users: DataFrame, popularity: DataFrame, k: int) -> DataFrame:
+def top_k(scores: DataFrame, k: int) -> DataFrame:
+    """The k best candidates per listener."""
+    return ranked_candidates(scores).where(F.col("rank") <= check_k(k))
+
+
+def _with_length(users: DataFrame, k: int | None) -> DataFrame:
+    """``user_id`` and list length ``k``, the same for all or each listener's own."""
+    return users.select("user_id", F.col("k") if k is None else F.lit(check_k(k)).alias("k"))
+
+
+def fallback_unknown(users: DataFrame, popularity: DataFrame, k: int | None = None) -> DataFrame:
     """Every listener in ``users`` gets the global top k songs.
 
-    Each user expands to ranks 1..k and joins the k-row top list on rank,
-    which stays an equi-join against a side of at most k rows.
+    Without ``k``, each listener's own column ``k`` counts. Each listener expands
+    to ranks 1..k, at most the number of songs, and joins the top list on rank.
     """
-    k = check_k(k)
-    top = F.broadcast(
-        popularity.where(F.col("rank") <= k).select(
-            F.col("rank").cast("int").alias("rank"), "song_id", "play_count"
-        )
+    slots = _with_length(users, k).select(
+        "user_id", F.explode(F.sequence(F.lit(1), F.least("k", F.lit(popularity.count())))).alias("rank")
     )
-    slots = users.select("user_id", F.explode(F.sequence(F.lit(1), F.lit(k))).alias("rank"))
-    return slots.join(top, "rank").select(
+    return slots.join(popularity.select("rank", "song_id", "play_count"), "rank").select(
         "user_id",
-        "rank",
+        F.col("rank").cast("int").alias("rank"),
         "song_id",
         F.col("play_count").cast("double").alias("score"),
         F.lit(FALLBACK_UNKNOWN_USER).alias("origin"),
@@ -110,31 +107,26 @@ def fallback_unknown(users: DataFrame, popularity: DataFrame, k: int) -> DataFra
 
 
 def fallback_unheard(
-    users: DataFrame, interactions: DataFrame, popularity: DataFrame, k: int
+    users: DataFrame, interactions: DataFrame, popularity: DataFrame, k: int | None = None
 ) -> DataFrame:
     """Known listeners in ``users`` get the k most played songs they have not heard.
 
-    A listener with h songs finds the answer among the first k + h popular
-    songs, so each listener expands only to those ranks: work grows with the
-    listener's history, never with the catalogue.
+    Without ``k``, each listener's own column ``k`` counts. A listener with h
+    songs finds the answer among the first k + h popular songs, so each listener
+    expands only to those ranks.
     """
-    k = check_k(k)
-    history = interactions.join(users.select("user_id"), "user_id", "left_semi")
-    sizes = history.groupBy("user_id").agg(F.count(F.lit(1)).alias("heard"))
-    slots = sizes.select(
-        "user_id",
-        F.explode(F.sequence(F.lit(1), F.col("heard") + F.lit(k))).alias("rank"),
-    )
-    # Every listener asks for ranks 1..k, so a shuffle on rank would pile them
-    # up; the popularity list is catalogue-sized and broadcast when it fits.
-    ranked = sized_broadcast(popularity.select("rank", "song_id", "play_count"))
-    offered = slots.join(ranked, "rank").join(
+    users = _with_length(users, k)
+    history = interactions.join(users, "user_id").select("user_id", "song_id", "k")
+    sizes = history.groupBy("user_id", "k").agg(F.count(F.lit(1)).alias("heard"))
+    last = F.least(F.col("heard") + F.col("k"), F.lit(popularity.count()))
+    slots = sizes.select("user_id", "k", F.explode(F.sequence(F.lit(1), last)).alias("rank"))
+    offered = slots.join(popularity.select("rank", "song_id", "play_count"), "rank").join(
         history.select("user_id", "song_id"), ["user_id", "song_id"], "left_anti"
     )
     w = Window.partitionBy("user_id").orderBy(F.col("rank").asc())
     return (
         offered.withColumn("slot", F.row_number().over(w))
-        .where(F.col("slot") <= k)
+        .where(F.col("slot") <= F.col("k"))
         .select(
             "user_id",
             F.col("slot").cast("int").alias("rank"),
@@ -151,15 +143,22 @@ def recommend_known(
     popularity: DataFrame,
     k: int = 5,
     score_policy: str = "simple",
+    asked: DataFrame | None = None,
 ) -> DataFrame:
-    """One list per listener with plays: personalised, else popularity fallback."""
-    k = check_k(k)
+    """One list per listener with plays: personalised, else popularity fallback.
+
+    ``asked`` (user_id, k) names listeners with plays and gives each their own
+    list length instead of ``k``.
+    """
     scores = candidate_scores(unseen_candidates(interactions, neighbors), score_policy)
-    personal = top_k(scores, k)
-    users = interactions.select("user_id").distinct()
+    if asked is None:
+        personal = top_k(scores, k)
+        users = _with_length(interactions.select("user_id").distinct(), k)
+    else:
+        users = _with_length(asked, None)
+        personal = ranked_candidates(scores).join(users, "user_id").where(F.col("rank") <= F.col("k")).drop("k")
     without = users.join(scores.select("user_id").distinct(), "user_id", "left_anti")
-    fallback = fallback_unheard(without, interactions, popularity, k)
-    return personal.unionByName(fallback)
+    return personal.unionByName(fallback_unheard(without, interactions, popularity))
 
 
 def with_catalogue(recommendations: DataFrame, songs: DataFrame) -> DataFrame:

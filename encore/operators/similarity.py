@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.operators.joins import sized_broadcast
+from encore.operators.joins import with_known_size
 from encore.operators.profile import song_totals
 
 NORMS = ("l1", "l2")
@@ -37,7 +37,7 @@ def normalize_vectors(interactions: DataFrame, norm: str = "l2") -> DataFrame:
     check_norm(norm)
     totals = song_totals(interactions)
     scale = F.col("play_count") if norm == "l1" else F.sqrt(F.col("sq").cast("double"))
-    scales = sized_broadcast(totals.select("song_id", scale.alias("scale")))
+    scales = with_known_size(totals.select("song_id", scale.alias("scale")))
     return interactions.join(scales, "song_id").select(
         "song_id",
         "user_id",
@@ -52,7 +52,9 @@ def _block_rows(df: DataFrame, block_rows: int | None) -> int:
     return int(value) if value else DEFAULT_BLOCK_ROWS
 
 
-def cooccurrence(interactions: DataFrame, block_rows: int | None = None) -> DataFrame:
+def cooccurrence(
+    interactions: DataFrame, block_rows: int | None = None, songs: DataFrame | None = None
+) -> DataFrame:
     """Per ordered song pair sharing a listener: exact dot product and listeners.
 
     Output: song_id, other_song_id, dot (bigint), shared_listeners, and the
@@ -63,6 +65,9 @@ def cooccurrence(interactions: DataFrame, block_rows: int | None = None) -> Data
     hash of the song; each side is replicated over the other side's blocks,
     and the join key includes both block numbers. Each pair is produced once,
     and one join key pairs at most about block_rows x block_rows rows.
+
+    ``songs`` (column song_id) limits the first song of the pairs, and with it
+    the work, to some songs.
     """
     block = _block_rows(interactions, block_rows)
     cells = interactions.select("user_id", "song_id", "play_count")
@@ -72,8 +77,8 @@ def cooccurrence(interactions: DataFrame, block_rows: int | None = None) -> Data
     )
     sq = song_totals(interactions).select("song_id", "sq")
     cells = (
-        cells.join(sized_broadcast(heavy), "user_id", "left")
-        .join(sized_broadcast(sq), "song_id")
+        cells.join(with_known_size(heavy), "user_id", "left")
+        .join(with_known_size(sq), "song_id")
         .withColumn("blocks", F.coalesce(F.col("blocks"), F.lit(1)))
         .withColumn("block", F.pmod(F.xxhash64("song_id"), F.col("blocks")).cast("int"))
     )
@@ -96,15 +101,19 @@ def cooccurrence(interactions: DataFrame, block_rows: int | None = None) -> Data
     )
     # Each unordered pair is built and summed once (lower id first), then
     # mirrored, which halves the join output and the aggregation shuffle.
-    pairs = left.join(right, ["user_id", "left_block", "right_block"]).where(
-        F.col("song_id") < F.col("other_song_id")
-    )
+    wanted = F.col("song_id") < F.col("other_song_id")
+    if songs is not None:
+        left = left.join(songs.select("song_id"), "song_id", "left_semi")
+        wanted = F.col("song_id") != F.col("other_song_id")
+    pairs = left.join(right, ["user_id", "left_block", "right_block"]).where(wanted)
     half = pairs.groupBy("song_id", "other_song_id").agg(
         F.sum(F.col("c") * F.col("other_c")).cast("bigint").alias("dot"),
         F.count(F.lit(1)).alias("shared_listeners"),
         F.max("sq").alias("sq"),
         F.max("other_sq").alias("other_sq"),
     )
+    if songs is not None:
+        return half.select("song_id", "other_song_id", "dot", "shared_listeners", "sq", "other_sq")
     columns = ["song_id", "other_song_id", "sq", "other_sq"]
     swapped = ["other_song_id", "song_id", "other_sq", "sq"]
     # Both directions come from one row, so the pair join runs once.
@@ -123,9 +132,11 @@ def cosine(dot: str = "dot", sq: str = "sq", other_sq: str = "other_sq"):
     )
 
 
-def cosine_pairs(interactions: DataFrame, block_rows: int | None = None) -> DataFrame:
+def cosine_pairs(
+    interactions: DataFrame, block_rows: int | None = None, songs: DataFrame | None = None
+) -> DataFrame:
     """Every ordered pair of songs with a shared listener and its cosine."""
-    co = cooccurrence(interactions, block_rows)
+    co = cooccurrence(interactions, block_rows, songs)
     return co.select(
         "song_id",
         "other_song_id",
@@ -174,6 +185,10 @@ def usable_neighbors(n_neighbors: int) -> int:
 
 
 def song_neighbors(
-    interactions: DataFrame, n_neighbors: int = 5, block_rows: int | None = None
+    interactions: DataFrame,
+    n_neighbors: int = 5,
+    block_rows: int | None = None,
+    songs: DataFrame | None = None,
 ) -> DataFrame:
-    return top_neighbors(cosine_pairs(interactions, block_rows), usable_neighbors(n_neighbors))
+    """Nearest other songs of every song, or of those in ``songs``."""
+    return top_neighbors(cosine_pairs(interactions, block_rows, songs), usable_neighbors(n_neighbors))

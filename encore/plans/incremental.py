@@ -13,7 +13,7 @@ de-duplication of the whole log.
 from __future__ import annotations
 
 import uuid
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -143,34 +143,41 @@ def upsert_interactions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_lists(events: DataFrame, target: str, days: list | None = None, k: int = 5) -> None:
-    """Merge pending days, then replace the stored lists from the merged table.
+    """Merge pending days, then store new lists made from the merged table.
 
-    After a stop, the next call merges the days not yet recorded and
-    refreshes once: lists that would be replaced by the next day's lists at
-    once are not computed in between.
+    Each call stores the lists once, so a call after each arrival day keeps
+    every day's lists. After a stop, the next call takes up the days that are
+    not yet recorded, and makes the lists anew if they were not stored.
     """
     spark = events.sparkSession
-    new = merge_days(events, target, days)
-    stored = _lists_version(spark, target)
-    latest = merged_days(spark, target)
-    if not latest or (not new and stored == latest[-1].isoformat()):
+    merge_days(events, target, days)
+    merged = merged_rows(spark, target)
+    rows = sum(merged.values())
+    stored = _newest_lists(spark, target)
+    # Merged days only grow, so an equal number of rows means equal rows.
+    if not merged or (stored and stored["version"].endswith(f"-{rows}")):
         return
-    version = latest[-1].isoformat()
+    version = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}-{rows}"
     received = current_interactions(spark, target)
     model = ItemModel().fit_interactions(received, f"{target}/model/{version}")
-    model.recommend_all(k).write.mode("overwrite").parquet(f"{target}/lists/{version}")
-    spark.createDataFrame([(latest[-1], "lists", version)], LOG_SCHEMA).coalesce(1).write.mode(
-        "append"
-    ).parquet(f"{target}/log")
+    model.recommend_all(k).write.parquet(f"{target}/lists/{version}")
+    _append_log(spark, target, [(max(merged), "lists", version)])
+
+
+def refresh_each_day(events: DataFrame, target: str, k: int = 5) -> None:
+    """Work through all pending arrival days, storing the lists after each one."""
+    pending = events.select(_day().alias("day")).distinct().orderBy("day").collect()
+    for row in pending:
+        refresh_lists(events, target, [row["day"]], k)
 
 
-def _lists_version(spark: SparkSession, target: str):
-    rows = _log(spark, target).where("kind = 'lists'").orderBy(F.col("day").desc()).limit(1).collect()
-    return rows[0].version if rows else None
+def _newest_lists(spark: SparkSession, target: str):
+    """The log's entry of the lists stored last, or None."""
+    return _log(spark, target).where("kind = 'lists'").orderBy(F.col("version").desc()).first()
 
 
 def stored_lists(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(f"{target}/lists/{_lists_version(spark, target)}")
+    return spark.read.parquet(f"{target}/lists/{_newest_lists(spark, target)['version']}")
 
 
 def incremental_recommendation_refresh(spark: SparkSession, root: str) -> DataFrame:

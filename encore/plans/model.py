@@ -46,27 +46,34 @@ class ItemModel:
         return self.fit_interactions(interactions_from_events(events), path)
 
     def fit_interactions(
-        self, interactions: DataFrame, path: str | None = None
+        self, interactions: DataFrame, path: str | None = None, listeners: DataFrame | None = None
     ) -> "FittedItemModel":
-        """Fit from an interactions table (user_id, song_id, play_count, last_played)."""
+        """Fit from an interactions table (user_id, song_id, play_count, last_played).
+
+        ``path`` is a new folder. To serve only some ``listeners`` (column
+        user_id), neighbours are found for the songs they have heard alone.
+        """
         check_norm(self.norm)
         spark = interactions.sparkSession
         home = path or job_folder(spark, "model")
         interactions = _store(interactions, f"{home}/interactions")
         popularity = _store(song_popularity(interactions), f"{home}/popularity")
+        songs = None
+        if listeners is not None:
+            songs = interactions.join(listeners, "user_id", "left_semi").select("song_id").distinct()
         neighbors = _store(
-            song_neighbors(interactions, self.n_neighbors), f"{home}/neighbors"
+            song_neighbors(interactions, self.n_neighbors, songs=songs), f"{home}/neighbors"
         )
         params = spark.createDataFrame(
             [(int(self.n_neighbors), self.norm, self.score_policy)],
             "n_neighbors int, norm string, score_policy string",
         )
-        params.write.mode("overwrite").parquet(f"{home}/params")
+        params.write.parquet(f"{home}/params")
         return FittedItemModel(self, home, interactions, popularity, neighbors)
 
 
 def _store(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -91,11 +98,11 @@ class FittedItemModel:
         )
 
     def save(self, path: str) -> "FittedItemModel":
-        """Copy the model tables and parameters to another folder."""
+        """Copy the model tables and parameters to a new folder."""
         spark = self.interactions.sparkSession
         for name in ("interactions", "popularity", "neighbors"):
-            getattr(self, name).write.mode("overwrite").parquet(f"{path}/{name}")
-        spark.read.parquet(f"{self.path}/params").write.mode("overwrite").parquet(
+            getattr(self, name).write.parquet(f"{path}/{name}")
+        spark.read.parquet(f"{self.path}/params").write.parquet(
             f"{path}/params"
         )
         return FittedItemModel.load(spark, path)
@@ -128,18 +135,22 @@ class FittedItemModel:
             self.interactions, self.neighbors, self.popularity, check_k(k), self.params.score_policy
         )
 
-    def recommend_users(self, users: DataFrame, k: int = 5) -> DataFrame:
-        """Lists for the listeners in ``users`` (column user_id), known or not."""
-        k = check_k(k)
-        users = users.select("user_id").where(F.col("user_id").isNotNull()).distinct()
+    def recommend_users(self, users: DataFrame, k: int | None = 5) -> DataFrame:
+        """Lists for the listeners in ``users`` (column user_id), known or not.
+
+        With ``k`` None, the column ``k`` gives each listener's list length; the
+        longest counts if a listener is named more than once.
+        """
+        length = F.col("k") if k is None else F.lit(check_k(k))
+        users = users.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.max(length).alias("k"))
         known_ids = self.interactions.select("user_id").distinct()
         known = users.join(known_ids, "user_id", "left_semi")
         unknown = users.join(known_ids, "user_id", "left_anti")
         history = self.interactions.join(known, "user_id", "left_semi")
         lists = recommend_known(
-            history, self.neighbors, self.popularity, k, self.params.score_policy
+            history, self.neighbors, self.popularity, score_policy=self.params.score_policy, asked=known
         )
-        return lists.unionByName(fallback_unknown(unknown, self.popularity, k))
+        return lists.unionByName(fallback_unknown(unknown, self.popularity))
 
     def recommend_for(self, user_id: int, k: int = 5) -> DataFrame:
         """One listener's list with scores rounded to six places."""

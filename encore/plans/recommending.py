@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from encore.operators import recommend as REC
 from encore.operators import similarity as SIM
+from encore.operators.joins import with_known_size
 from encore.operators.plays import interactions_from_events
 from encore.operators.profile import song_popularity
 from encore.plans.model import FittedItemModel, ItemModel
@@ -310,16 +311,18 @@ def user_history(spark: SparkSession, root: str) -> DataFrame:
 def recommend_for_user(
     spark: SparkSession, root: str, user_id: int = DEFAULT_FORM_USER, k: int = DEFAULT_K
 ) -> DataFrame:
+    """One listener's list; only the songs that they have heard get neighbours."""
     REC.check_k(k)
-    return _fit(spark, root).recommend_for(user_id, k)
+    listener = spark.createDataFrame([(int(user_id),)], "user_id bigint")
+    model = ItemModel(DEFAULT_N).fit_interactions(_interactions(spark, root), listeners=listener)
+    return model.recommend_for(user_id, k)
 
 
 def sample_recommendations(spark: SparkSession, root: str) -> DataFrame:
     """Lists of the five lowest listener ids, as the summary run records."""
-    model = _fit(spark, root)
-    lowest = model.interactions.select("user_id").distinct().orderBy("user_id").limit(5)
-    history = model.interactions.join(F.broadcast(lowest), "user_id", "left_semi")
-    return REC.recommend_known(history, model.neighbors, model.popularity, DEFAULT_K)
+    interactions = _interactions(spark, root)
+    lowest = with_known_size(interactions.select("user_id").distinct().orderBy("user_id").limit(5))
+    return ItemModel(DEFAULT_N).fit_interactions(interactions, listeners=lowest).recommend_users(lowest, DEFAULT_K)
 
 
 def recommendations_with_catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -379,22 +382,11 @@ def request_problem() -> F.Column:
 def answer_requests(model: FittedItemModel, requests: DataFrame) -> DataFrame:
     """Ranked lists for valid requests, each cut to its own k, scores rounded.
 
-    Lists are computed once per listener at the largest k asked, then each
-    request keeps its first k rows; repeated requests share that work.
+    Lists are computed once per listener at the largest k that this listener
+    asks for, then each request keeps its first k rows.
     """
     valid = requests.where(request_problem().isNull()).select("request_id", "user_id", "k")
-    asked = valid.groupBy("user_id").agg(F.max("k").alias("k_max"))
-    max_k = asked.agg(F.max("k_max")).first()[0]
-    if max_k is None:
-        return valid.select(
-            "request_id",
-            "user_id",
-            F.lit(0).cast("int").alias("rank"),
-            F.lit(0).cast("bigint").alias("song_id"),
-            F.lit(0.0).alias("score"),
-            F.lit("").alias("origin"),
-        ).where(F.lit(False))
-    lists = REC.round_scores(model.recommend_users(asked.select("user_id"), int(max_k)))
+    lists = REC.round_scores(model.recommend_users(valid, k=None))
     return (
         valid.join(lists, "user_id")
         .where(F.col("rank") <= F.col("k"))

@@ -11,6 +11,9 @@ dropped once typed; other repeats of a listener-song pair stay for summing.
 
 from __future__ import annotations
 
+import csv
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,14 +26,66 @@ from encore.functions.parsing import (
     present,
 )
 from encore.operators.plays import quality_audit
+from encore.sources.tables import PLAY_COLUMNS
 
 REQUIRED = ["user_id", "song_id", "play_count", "last_played"]
+TIMES = ["last_played", "ingested_at"]
 NUMERIC = ["user_id", "song_id", "play_count"]
 
 
+def _layouts(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """Files by header line. Empty files have none."""
+    lines = spark.read.option("recursiveFileLookup", True).text(path)
+    first = (
+        lines.select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("line"))
+        .where("_metadata.file_block_start = 0")
+        .groupBy("file_path")
+        .agg(F.min_by("value", "line").alias("header"))
+    )
+    layouts: dict[str, list[str]] = {}
+    for row in first.collect():
+        layouts.setdefault(row["header"], []).append(unquote(row["file_path"]))
+    return layouts
+
+
 def read_events_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Every column of the headed CSV file(s) at ``path`` as text, by header name."""
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+    """Every column of the headed CSV file(s) at ``path`` as text.
+
+    Files may order their columns differently: each value goes to the column
+    that its own file's header names, and columns that a file lacks are null.
+    Quoted text may hold commas, doubled quotes and line breaks. A file without
+    a required column is an error.
+    """
+    table = None
+    for header, files in sorted(_layouts(spark, path).items()):
+        missing = sorted(set(REQUIRED) - set(next(csv.reader([header]))))
+        if missing:
+            raise ValueError(f"missing required columns: {missing}")
+        part = spark.read.csv(files, header=True, inferSchema=False, multiLine=True, escape='"')
+        table = part if table is None else table.unionByName(part, allowMissingColumns=True)
+    if table is None:
+        raise ValueError(f"missing required columns: {sorted(REQUIRED)}")
+    return table
+
+
+def play_log_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The CSV file(s) at ``path`` as a typed play log, one row per line.
+
+    Nothing is rejected or dropped here. Missing-value tokens and values that
+    don't parse become null; other text stays as it is.
+    """
+    text = read_events_csv(spark, path)
+    columns = []
+    for name in PLAY_COLUMNS:
+        value = F.col(name) if name in text.columns else F.lit(None).cast("string")
+        if name in NUMERIC:
+            value = parse_integer(value)
+        elif name in TIMES:
+            value = present(value).try_cast("timestamp_ntz")
+        else:
+            value = F.when(~is_missing(value), value)
+        columns.append(value.alias(name))
+    return text.select(*columns)
 
 
 def typed_events(text: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import hashlib
 import pytest
 
 from encore.operators.fingerprint import file_sha256
-from encore.sources.csv_events import load_and_validate
+from encore.sources.csv_events import load_and_validate, play_log_from_csv
 
 # The sixteen-event dataset as landed: user, song, plays, date, origin.
 ROWS = [
@@ -109,3 +109,15 @@ def test_file_hash_matches_bytes(spark, tmp_path):
     got = file_sha256(spark, path).first()
     with open(path, "rb") as f:
         assert got.sha256 == hashlib.sha256(f.read()).hexdigest()
+
+
+def test_files_with_different_headers_align(spark, tmp_path):
+    write(tmp_path, [("1", "101", "5", "2023-10-01", "a,\n\"b\" ")], name="first file.csv")
+    write(tmp_path, [("2023-10-02 01:02:03.000004", "7", "102", "2")], ["last_played", "play_count", "song_id", "user_id"], "b.csv")
+    rows = sorted(play_log_from_csv(spark, str(tmp_path)).collect())
+    assert [(r.user_id, r.song_id, r.play_count, r.data_origin) for r in rows] == [
+        (1, 101, 5, 'a,\n"b" '), (2, 102, 7, None)]
+    assert rows[1].last_played.microsecond == 4
+    write(tmp_path, [("1", "2")], ["user_id", "song_id"], "c.csv")
+    with pytest.raises(ValueError, match="'last_played', 'play_count'"):
+        play_log_from_csv(spark, str(tmp_path))

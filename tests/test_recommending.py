@@ -9,6 +9,7 @@ from encore.operators import recommend as REC
 from encore.operators import similarity as SIM
 from encore.plans import recommending as J
 from encore.plans.model import FittedItemModel, ItemModel
+from encore.plans.recommending import answer_requests
 from encore.sources.tables import read_play_events
 from tests.compare import assert_same
 
@@ -96,3 +97,17 @@ def test_loaded_model_equals_fitted(spark, sf0001, tmp_path):
     assert loaded.params == fitted.params
     a, b = fitted.recommend_all(3), loaded.recommend_all(3)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_each_listener_gets_their_own_list_length(spark):
+    plays = [(1, 1, 3), (1, 2, 1), (2, 1, 1), (2, 3, 2), (3, 4, 9)]
+    cells = spark.createDataFrame(plays, "user_id long, song_id long, play_count long").selectExpr(
+        "*", "timestamp_ntz'2024-01-01 00:00:00' AS last_played"
+    )
+    model = ItemModel().fit_interactions(cells)
+    asked = [(1, 1, 2**31 - 1), (2, 2, 1), (3, 3, 2), (4, 9, 2**31 - 1), (5, 3, 1), (6, None, 1), (7, 1, 0)]
+    requests = spark.createDataFrame(asked, "request_id long, user_id long, k int")
+    answers = {}
+    for r in answer_requests(model, requests).orderBy("request_id", "rank").collect():
+        answers.setdefault(r.request_id, []).append(r.song_id)
+    assert answers == {1: [3], 2: [2], 3: [1, 3], 4: [4, 1, 3, 2], 5: [1]}
