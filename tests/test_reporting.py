@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import functions as F
 
 from encore.operators.synthetic import synthetic_cohort
@@ -68,3 +70,14 @@ def test_cohort_follows_the_most_played_songs(spark):
             assert (taste, r.song_id, r.play_count) == (2, 0, 2)
         assert 4 <= r.last_played.day <= 14 and r.last_played.hour == 0
     assert sorted(rows) == sorted(synthetic_cohort(events, events).collect())
+
+
+def test_newer_results_replace_earlier_ones(spark, odd, tmp_path):
+    output = str(tmp_path / "results")
+    J.export_summary_json(spark, odd, output)
+    first = J.current_results(spark, output, "export-json")
+    J.export_summary_json(spark, odd, output, n_neighbors=3, k=2)
+    second = J.current_results(spark, output, "export-json")
+    assert first != second
+    hits = [json.loads(spark.read.text(f"{home}/summary").first()[0])["precision_at_k"] for home in (first, second)]
+    assert hits[0] != hits[1]
