@@ -32,21 +32,26 @@ class LanguageModel:
     words: dict[str, np.ndarray] = field(default_factory=dict)
     grams: dict[str, np.ndarray] = field(default_factory=dict)
 
-    def word_scores(self, word: str) -> np.ndarray:
-        """Log score of one lower-case word in each language, best one at 0."""
+    def word_scores(self, word: str) -> np.ndarray | None:
+        """Log score of one lower-case word in each language, best one at 0.
+
+        None if the model knows neither the word nor any of its characters.
+        """
         known = self.words.get(word)
         if known is not None:
             return known
         padded = f"<{word}>"
         for size in range(min(LONGEST_GRAM, len(padded)), 0, -1):
+            # Alone, the marks of a word's ends say nothing about the word.
+            within = padded if size > 1 else word
             found = [
                 self.grams[gram]
-                for gram in (padded[i : i + size] for i in range(len(padded) - size + 1))
+                for gram in (within[i : i + size] for i in range(len(within) - size + 1))
                 if gram in self.grams
             ]
             if found:
                 return np.mean(found, axis=0)
-        return np.zeros(len(self.languages))
+        return None
 
 
 def _log_shares(rows: list, languages: list[str]) -> dict[str, np.ndarray]:
@@ -129,16 +134,17 @@ def _frequent(counts: DataFrame, within: list[str], min_share: float) -> list:
 
 
 def _classify(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    width = max(1, len(model.languages))
     seen: dict[str, int] = {}
-    table = np.zeros((1024, width), np.float32)
+    # The last column is 1 for words that the model can score.
+    table = np.zeros((1024, len(model.languages) + 1), np.float32)
 
     def row_of(word: str) -> int:
         nonlocal table
         at = len(seen)
         if at == len(table):
             table = np.concatenate([table, np.zeros_like(table)])
-        table[at] = model.word_scores(word)
+        scores = model.word_scores(word)
+        table[at] = 0 if scores is None else np.append(scores, 1)
         seen[word] = at
         return at
 
@@ -146,14 +152,15 @@ def _classify(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterat
         predicted, scores = [], []
         for text in batch.column("text"):
             words = WORD.findall((text.as_py() or "").lower())
-            if not words or not model.languages:
-                predicted.append(UNDETERMINED)
-                scores.append(0.0)
-                continue
             if len(seen) > REMEMBERED_WORDS:
                 seen.clear()
             rows = [seen[w] if w in seen else row_of(w) for w in words]
-            total = table[rows].sum(axis=0, dtype=np.float64)
+            *total, known = table[rows].sum(axis=0, dtype=np.float64)
+            if not known:
+                predicted.append(UNDETERMINED)
+                scores.append(0.0)
+                continue
+            total = np.array(total)
             best = int(total.argmax())
             predicted.append(model.languages[best])
             scores.append(float(1 / np.exp(total - total[best]).sum()))
@@ -169,9 +176,10 @@ def identify_language(
     """Predict the language of every whole text: ``key``, ``lang_pred``, ``score``.
 
     ``score`` is the winner's share of the likelihood, 0 to 1. A text that is
-    null, empty or without letters is ``und`` with score 0, as is every text
-    if the model knows no language. Equal totals go to the first language in
-    alphabetical order. Each input row gives one output row.
+    null, empty or without letters is ``und`` with score 0, as is one of which
+    the model knows no character, and every text if the model knows no language.
+    Equal totals go to the first language in alphabetical order. Each input row
+    gives one output row.
     """
     source = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     kind = source.schema["key"].dataType.simpleString()
