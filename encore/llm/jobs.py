@@ -39,8 +39,11 @@ def word_tokenizer() -> str:
 
 
 def held_out(key: str = "doc_id"):
-    """True for the third of documents that no language model learns from."""
-    return F.pmod(F.crc32(F.col(key).cast("string")), F.lit(FOLDS)) == HELD_OUT_FOLD
+    """True for the third of documents that no language model learns from.
+
+    Documents without an id are never held out.
+    """
+    return F.pmod(F.crc32(F.coalesce(F.col(key).cast("string"), F.lit(""))), F.lit(FOLDS)) == HELD_OUT_FOLD
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

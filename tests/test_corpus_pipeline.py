@@ -34,3 +34,30 @@ def test_equal_scores_are_undecided(spark):
     rows = [(i, "so abc" if i % 2 else "so xyz", "en" if i % 2 else "de", "a") for i in range(2)]
     rows += [(7, "so", None, "a"), (8, "abc", None, "a")]
     assert ids(corpus_pipeline.known_language(spark, spark.createDataFrame(rows, SCHEMA), "")) == [0, 1, 8]
+
+
+LONG = " ".join(f"w{i * 7919 % 9973}" for i in range(60))
+OTHER = " ".join(f"v{i * 7919 % 9973}" for i in range(60))
+
+
+def kept_rows(spark, stage, rows, folder=""):
+    docs = spark.createDataFrame([(i, t, "en", "a") for i, t in rows], SCHEMA)
+    kept = stage(spark, docs, folder)
+    assert kept.columns == docs.columns
+    return sorted(((r["doc_id"], r["text"]) for r in kept.collect()), key=str)
+
+
+def test_one_row_stays_of_each_class(spark):
+    rows = [(1, LONG), (1, LONG), (None, LONG), (0, LONG + " end"), (None, OTHER), (None, OTHER), (1, "alone here")]
+    expected = [(0, LONG + " end"), (1, "alone here"), (None, OTHER)]
+    assert kept_rows(spark, corpus_pipeline.one_of_each, rows) == expected
+
+
+def test_rows_are_rejected_one_by_one(spark, tmp_path):
+    """Null ids are rejected too, and a shared id does not take a clean text along."""
+    good = [(1, LONG), (2, LONG), (None, LONG)]
+    assert kept_rows(spark, corpus_pipeline.known_language, [*good, (1, "12"), (None, "12")]) == good
+    assert kept_rows(spark, corpus_pipeline.good_quality, [*good, (1, "short"), (None, "short")]) == good
+    spark.createDataFrame([(1, OTHER)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = kept_rows(spark, corpus_pipeline.free_of_benchmarks, [*good, (1, OTHER), (None, OTHER)], str(tmp_path))
+    assert found == good
