@@ -22,6 +22,8 @@ SPAN = len(MASKS[0])
 # Shortest overlap that counts, and what a replaced word costs inside one.
 MIN_OVERLAP = 13
 MISMATCH = -3
+# More than any stretch can score.
+OUT_OF_REACH = 2**40
 # Words of benchmark text handled in one pass; more text takes more passes.
 BLOCK_WORDS = 2_000_000
 WORD = re.compile(r"\w+")
@@ -104,17 +106,28 @@ class Benchmark:
         return list(best.values())
 
     def _verify(self, tokens: np.ndarray, item: int, shift: int) -> tuple[int, int, int, int, int] | None:
-        """The best-scoring stretch of one item laid over the text at ``shift``."""
+        """The best-scoring overlap of one item laid over the text at ``shift``.
+
+        Only stretches that are long enough compete: a shorter one inside may
+        score higher, but doesn't make the whole any less of a copy.
+        """
         length = int(self.lengths[item])
         low, high = max(0, -shift), min(length, len(tokens) - shift)
         own = self.tokens[self.starts[item] + low : self.starts[item] + high]
+        least = min(MIN_OVERLAP, length)
+        if high - low < least:
+            return None
         equal = own == tokens[low + shift : high + shift]
         run = np.concatenate([[0], np.cumsum(np.where(equal, 1, MISMATCH))])
-        gain = run - np.minimum.accumulate(run)
-        end = int(gain.argmax())
-        start = int(run[: end + 1][::-1].argmin())
-        start = end - start
-        if end - start < min(MIN_OVERLAP, length):
+        # A stretch begins and ends with an equal word.
+        before = np.where(equal, run[:-1], OUT_OF_REACH)[: len(equal) - least + 1]
+        gain = np.where(equal, run[1:], -OUT_OF_REACH)[least - 1 :] - np.minimum.accumulate(before)
+        last = len(gain) - 1 - int(gain[::-1].argmax())
+        if gain[last] >= 0:
+            start, end = int(before[: last + 1].argmin()), last + least
+        elif len(equal) == length and run[-1] >= 0:
+            start, end = 0, length
+        else:
             return None
         return item, low + shift + start, low + start, end - start, int(equal[start:end].sum())
 
@@ -144,8 +157,8 @@ def find_contamination(
     Returns ``key``, ``item_key``, where the longest overlap starts in each (in
     words), its length and its equal words. An overlap has at least 13 words,
     or the whole item if that is shorter; in it, each replaced word must be
-    paid for by three equal ones. Case, punctuation and white space are
-    ignored. Items of under ten words are too short to prove anything and are
+    paid for by three equal ones. It begins and ends with an equal word, unless
+    it is the whole item. Case, punctuation and white space are ignored. Items of under ten words are too short to prove anything and are
     never reported. Null and empty texts match nothing; an empty benchmark
     gives no rows. Every word of every document is searched; a benchmark of
     more than ``block_words`` is searched in several passes.
