@@ -80,20 +80,23 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn word and n-gram frequencies from labelled documents.
 
-    At most about ``max_documents`` labelled rows are used, chosen by a hash
-    of ``key``. An entry is kept if it makes up at least ``min_share`` of its
-    language's words (or n-grams), so each language keeps at most
-    ``1 / min_share`` entries and the model's size has a bound. Rows without
-    text or language teach nothing; without any labelled row the model knows
-    no language.
+    About ``max_documents`` labelled rows of each language are used, chosen by
+    a hash, and all rows of a language that has no more. So a rare language is
+    learned however large the table. An entry is kept if it makes up at least
+    ``min_share`` of its language's words (or n-grams), so each language keeps
+    at most ``1 / min_share`` entries and the model's size has a bound. Rows
+    without text or language teach nothing; without any labelled row the model
+    knows no language.
     """
     rows = labelled.select(
         F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang")
     ).where("text is not null and lang is not null")
-    available = rows.count()
-    if available > max_documents:
-        cut = int(1_000_000 * max_documents / available)
-        rows = rows.where(F.pmod(F.xxhash64(F.lit("sample"), "key"), F.lit(1_000_000)) < cut)
+    large = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > max_documents).collect()
+    if large:
+        shares = F.create_map(*[F.lit(value) for row in large for value in (row["lang"], max_documents / row["n"])])
+        # The text is hashed too, as keys may be null or repeated.
+        place = F.shiftrightunsigned(F.xxhash64(F.lit("sample"), "key", "text"), 11) / float(2**53)
+        rows = rows.where(place < F.coalesce(shares[F.col("lang")], F.lit(1.0)))
     words = (
         rows.select(
             "lang",
