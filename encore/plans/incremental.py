@@ -181,6 +181,7 @@ def stored_lists(spark: SparkSession, target: str) -> DataFrame:
 
 
 def incremental_recommendation_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Lists after the last arrival day; those of every earlier day are stored on the way."""
     target = job_folder(spark, "refresh")
-    refresh_lists(read_play_events(spark, root), target)
+    refresh_each_day(read_play_events(spark, root), target)
     return stored_lists(spark, target)

@@ -101,3 +101,13 @@ def test_lists_are_stored_after_each_day_and_resume(spark):
     versions = INC._log(spark, target).where("kind = 'lists'").count()
     INC.refresh_each_day(log, target)
     assert lists() == expected and INC._log(spark, target).where("kind = 'lists'").count() == versions == 3
+
+
+def test_whole_refresh_stores_lists_of_each_day(spark, tmp_path, monkeypatch):
+    log = plays(spark, [(1, 1, 0), (1, 2, 0), (2, 1, 1)])
+    log.write.parquet(f"{tmp_path}/play_events.parquet")
+    target = f"{tmp_path}/refresh"
+    monkeypatch.setattr(INC, "job_folder", lambda spark, name: target)
+    INC.incremental_recommendation_refresh(spark, str(tmp_path))
+    days = [r["day"] for r in INC._log(spark, target).where("kind = 'lists'").orderBy("day").collect()]
+    assert days == [START.date(), START.date() + timedelta(days=1)]
