@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from encore.llm.bpe import encode_texts
 from encore.llm.chat import format_windows, read_windows
+from encore.llm.clusters import cluster_vectors
 from encore.llm.decontaminate import find_contamination
 from encore.llm.language import fit_language_model, identify_language
 from encore.llm.near_copies import group_near_copies
@@ -19,8 +20,10 @@ from encore.llm.page_text import extract_text
 from encore.llm.quality import judge_documents
 from encore.llm.sharding import shard_documents
 from encore.llm.storage import written
+from encore.llm.token_files import read_token_files, write_token_files
 from encore.llm.url_filter import Rule, filter_urls
 from encore.llm.warc import archive_folder, read_archives, write_archives
+from encore.session import job_folder
 from encore.sources.tables import read_table
 
 URL_RULES = [
@@ -29,6 +32,8 @@ URL_RULES = [
     Rule("example.com/de/", "block"),
     Rule("org/fr/", "allow"),
 ]
+# The id that ends each document in token files.
+END_OF_DOCUMENT = 1
 HELD_OUT_FOLD = 1
 FOLDS = 3
 
@@ -62,6 +67,29 @@ def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def stored_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Position, number and checksum of every document's token ids, as read back from token files."""
+    encoded = encode_texts(read_table(spark, sf_dir, "documents"), word_tokenizer())
+    closed = encoded.select("doc_id", F.concat("ids", F.lit(END_OF_DOCUMENT.to_bytes(4, "little"))).alias("ids"))
+    folder = job_folder(spark, "tokens")
+    return read_token_files(write_token_files(closed, folder), folder).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cluster of every usable embedding, with the spread of its cluster and of all."""
+    found = cluster_vectors(read_table(spark, sf_dir, "embeddings"))
+    # One row for each cluster.
+    spread = found.members.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()
+    rows = [(row["cluster"], row["inertia"], found.centroids.digest(row["cluster"])) for row in spread]
+    clusters = spark.createDataFrame(rows, "cluster int, cluster_inertia long, centroid_sha256 string")
+    total = F.lit(sum(row["inertia"] for row in spread)).cast("bigint")
+    return found.members.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", total.alias("inertia"), "centroid_sha256"
+    )
+
+
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document that holds a passage of a benchmark item, with the overlap."""
     return find_contamination(

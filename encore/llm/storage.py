@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyarrow import fs
 from pyspark.sql import DataFrame
 
 from encore.session import job_folder
@@ -18,3 +19,10 @@ def written(df: DataFrame, name: str) -> DataFrame:
     folder = job_folder(spark, name)
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder's address and the folder's path in it."""
+    if folder.startswith("file:/") and not folder.startswith("file://"):
+        folder = "file://" + folder[len("file:") :]
+    return fs.FileSystem.from_uri(folder)

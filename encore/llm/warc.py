@@ -17,12 +17,11 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.storage import written
+from encore.llm.storage import open_folder, written
 from encore.session import job_folder
 
 DICTIONARY_FRAME = 0x184D2A5D
@@ -37,12 +36,6 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 RECORD_ID = "urn:page:"
 
 
-def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
-    if folder.startswith("file:/") and not folder.startswith("file://"):
-        folder = "file://" + folder[len("file:") :]
-    return fs.FileSystem.from_uri(folder)
-
-
 def build_dictionary(pages: DataFrame, html: str = "html", sample_bytes: int = SAMPLE_BYTES) -> bytes:
     """A Zstandard dictionary from a sample of pages spread over the whole table.
 
@@ -85,7 +78,7 @@ class _Archive:
     """One archive being written; it gets its name when it is complete."""
 
     def __init__(self, folder: str, name: str, attempt: int, dictionary: bytes):
-        self.files, path = _file_system(folder)
+        self.files, path = open_folder(folder)
         self.name, self.final, self.part = name, f"{path}/{name}", f"{path}/.{name}.{attempt}"
         self.out = self.files.open_output_stream(self.part)
         self.size = self.records = 0
@@ -140,7 +133,7 @@ def write_archives(
     linked = rows.join(copies, "digest", "left").select(
         "key", "url", "html", "digest", F.when(F.col("first") != F.col("key"), F.col("first")).alias("first")
     )
-    files, path = _file_system(folder)
+    files, path = open_folder(folder)
     files.create_dir(path, recursive=True)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,7 +190,7 @@ def read_archives(archives: DataFrame, folder: str, key_type: str = "bigint", pa
     """
 
     def rows_of(name: str) -> Iterator[tuple]:
-        files, path = _file_system(folder)
+        files, path = open_folder(folder)
         with files.open_input_file(f"{path}/{name}") as source:
             for headers, block in read_archive(source):
                 if headers["WARC-Type"] == "warcinfo":
