@@ -20,7 +20,7 @@ from encore.llm.page_text import extract_text
 from encore.llm.quality import judge_documents
 from encore.llm.sharding import shard_documents
 from encore.llm.storage import written
-from encore.llm.token_files import read_token_files, write_token_files
+from encore.llm.token_files import in_key_order, read_token_files, write_token_files
 from encore.llm.url_filter import Rule, filter_urls
 from encore.llm.warc import archive_folder, read_archives, write_archives
 from encore.session import job_folder
@@ -69,7 +69,7 @@ def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stored_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Position, number and checksum of every document's token ids, as read back from token files."""
-    encoded = encode_texts(read_table(spark, sf_dir, "documents"), word_tokenizer())
+    encoded = encode_texts(in_key_order(read_table(spark, sf_dir, "documents")), word_tokenizer())
     closed = encoded.select("doc_id", F.concat("ids", F.lit(END_OF_DOCUMENT.to_bytes(4, "little"))).alias("ids"))
     folder = job_folder(spark, "tokens")
     return read_token_files(write_token_files(closed, folder), folder).select(

@@ -121,19 +121,28 @@ class TokenReader:
         return b"".join(parts)
 
 
+def in_key_order(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The documents in ascending order of ``key`` over all partitions, null keys first.
+
+    Spark looks at the rows twice to find even ranges. So order documents before
+    they are encoded, which keeps their order, and not after. Rows of equal keys
+    are ordered by their text.
+    """
+    order = [F.col(key), F.crc32(F.coalesce(F.col(text).cast("binary"), F.lit(b""))), F.col(text)]
+    return docs.repartitionByRange(*order[:2]).sortWithinPartitions(*order)
+
+
 def write_token_files(
     tokens: DataFrame, folder: str, key: str = "doc_id", ids: str = "ids", file_bytes: int = FILE_BYTES
 ) -> DataFrame:
-    """Write packed token ids in ascending order of ``key``; returns an index of the documents.
+    """Write packed token ids in the order they come in; returns an index of the documents.
 
     ``ids`` holds 32-bit ids; null counts as none. ``folder`` must be reachable by
     all executors. The index has one row per input row: ``key``, ``file``,
     ``place`` (in the file) and ``start``, the number of ids in all documents
-    before it. Null keys come first; rows of equal keys are ordered by their ids.
-    Files that a failed task left unfinished are not in the index.
+    before it. Files that a failed task left unfinished are not in the index.
     """
     rows = tokens.select(F.col(key).alias("key"), F.coalesce(F.col(ids), F.lit(b"")).alias("ids"))
-    ordered = rows.repartitionByRange("key", F.crc32("ids")).sortWithinPartitions("key", F.crc32("ids"), "ids")
     files, path = open_folder(folder)
     files.create_dir(path, recursive=True)
 
@@ -162,11 +171,11 @@ def write_token_files(
     names = ["key", "file", "place", "inside", "n_tokens"]
     kind = rows.schema["key"].dataType.simpleString()
     schema = f"key {kind}, file string, place long, inside long, n_tokens long"
-    index = written(ordered.mapInArrow(run, schema), "token-index")
+    index = written(rows.mapInArrow(run, schema), "token-index")
     # One row per file, so one task can add up their sizes.
     sizes = index.groupBy("file").agg(F.sum("n_tokens").alias("size"))
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("file", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"))
+    offsets = written(sizes.select("file", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset")), "offsets")
     return index.join(offsets, "file").select(
         F.col("key").alias(key), "file", "place", (F.col("offset") + F.col("inside")).alias("start")
     )
@@ -175,9 +184,12 @@ def write_token_files(
 def read_token_files(documents: DataFrame, folder: str, key: str = "doc_id") -> DataFrame:
     """The documents of some or all rows of an index: ``key``, ``start``, ``ids``.
 
-    Only the frames of these documents are read and unpacked. Rows of one file
-    are best kept together, as ``write_token_files`` returns them.
+    Only the frames of these documents are read and unpacked, about one task to
+    each file.
     """
+    rows = documents.select("file", "place", "start")
+    files_wanted = rows.select("file").distinct().count()
+    rows = rows.repartition(max(1, files_wanted), "file").sortWithinPartitions("file", "place")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, path = open_folder(folder)
@@ -201,5 +213,4 @@ def read_token_files(documents: DataFrame, folder: str, key: str = "doc_id") ->
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), types)], names=["key", "start", "ids"])
 
     kind = documents.schema[key].dataType.simpleString()
-    read = documents.select("file", "place", "start").mapInArrow(run, f"key {kind}, start long, ids binary")
-    return read.withColumnRenamed("key", key)
+    return rows.mapInArrow(run, f"key {kind}, start long, ids binary").withColumnRenamed("key", key)

@@ -7,7 +7,7 @@ import pytest
 import zstandard
 
 from encore.llm.storage import open_folder
-from encore.llm.token_files import TokenReader, read_token_files, write_token_files
+from encore.llm.token_files import TokenReader, in_key_order, read_token_files, write_token_files
 
 
 def packed(ids):
@@ -21,7 +21,7 @@ DOCUMENTS = [(3, [1, 2]), (None, [9]), (1, []), (7, None), (3, [5]), (2, list(ra
 @pytest.fixture
 def stored(spark, tmp_path):
     rows = [(key, None if ids is None else packed(ids), "extra") for key, ids in DOCUMENTS]
-    tokens = spark.createDataFrame(rows, "doc_id long, ids binary, start string").repartition(3)
+    tokens = in_key_order(spark.createDataFrame(rows, "doc_id long, ids binary, start string"), text="ids")
     folder = f"file://{tmp_path}/tokens"
     return write_token_files(tokens, folder, file_bytes=1_000), folder
 
