@@ -8,7 +8,7 @@ they have not heard; listeners without plays get the global top k.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PERSONALIZED = "personalizado"
@@ -20,6 +20,9 @@ WEIGHTED_POLICY = "weighted_log1p"
 # Scores equal after rounding to this many places tie.
 SCORE_PLACES = 9
 
+# Popular songs kept in one array.
+POPULAR_BLOCK = 1000
+
 RECOMMENDATION_COLUMNS = ["user_id", "rank", "song_id", "score", "origin"]
 
 
@@ -88,16 +91,41 @@ def _with_length(users: DataFrame, k: int | None) -> DataFrame:
     return users.select("user_id", F.col("k") if k is None else F.lit(check_k(k)).alias("k"))
 
 
+def popular_blocks(popularity: DataFrame, *within: Column) -> DataFrame:
+    """The ranked songs in arrays of POPULAR_BLOCK, numbered from 0 by ``block``."""
+    entry = F.struct("rank", "song_id", "play_count")
+    number = F.floor((F.col("rank") - 1) / POPULAR_BLOCK).cast("int").alias("block")
+    return popularity.groupBy(*within, number).agg(F.array_sort(F.collect_list(entry)).alias("popular"))
+
+
+def offer_popular(users: DataFrame, last: str, popularity: DataFrame, within: str | None = None) -> DataFrame:
+    """Each row of ``users`` with each of its first ``last`` popular songs.
+
+    Adds ``rank``, ``song_id`` and ``play_count``. Everyone slices the first block
+    of songs, which has a fixed size and so is sent to all tasks. Only rows that
+    ask for more meet the later blocks. With ``within``, a field of both the
+    listener's and the song's id, each listener is offered the songs that share it.
+    """
+    shared = [] if within is None else [F.col("song_id")[within].alias("shared")]
+    blocks = popular_blocks(popularity, *shared)
+    keys = ["block"] + ["shared"] * len(shared)
+    columns = users.columns
+    users = users.select("*", *[F.col("user_id")[within].alias("shared") for _ in shared])
+    near = users.withColumn("block", F.lit(0)).join(F.broadcast(blocks.where("block = 0")), keys)
+    near = near.select(*columns, F.inline(F.slice("popular", F.lit(1), F.col(last).cast("int"))))
+    wanted = F.sequence(F.lit(1), F.ceil(F.col(last) / POPULAR_BLOCK).cast("int") - 1)
+    more = users.where(F.col(last) > POPULAR_BLOCK).withColumn("block", F.explode(wanted))
+    more = more.join(blocks.where("block > 0"), keys).select(*columns, F.inline("popular"))
+    return near.unionByName(more.where(F.col("rank") <= F.col(last)))
+
+
 def fallback_unknown(users: DataFrame, popularity: DataFrame, k: int | None = None) -> DataFrame:
     """Every listener in ``users`` gets the global top k songs.
 
-    Without ``k``, each listener's own column ``k`` counts. Each listener expands
-    to ranks 1..k, at most the number of songs, and joins the top list on rank.
+    Without ``k``, each listener's own column ``k`` counts.
     """
-    slots = _with_length(users, k).select(
-        "user_id", F.explode(F.sequence(F.lit(1), F.least("k", F.lit(popularity.count())))).alias("rank")
-    )
-    return slots.join(popularity.select("rank", "song_id", "play_count"), "rank").select(
+    wanted = _with_length(users, k).select("user_id", F.least("k", F.lit(popularity.count())).alias("last"))
+    return offer_popular(wanted, "last", popularity).select(
         "user_id",
         F.col("rank").cast("int").alias("rank"),
         "song_id",
@@ -107,20 +135,25 @@ def fallback_unknown(users: DataFrame, popularity: DataFrame, k: int | None = No
 
 
 def fallback_unheard(
-    users: DataFrame, interactions: DataFrame, popularity: DataFrame, k: int | None = None
+    users: DataFrame,
+    interactions: DataFrame,
+    popularity: DataFrame,
+    k: int | None = None,
+    within: str | None = None,
 ) -> DataFrame:
     """Known listeners in ``users`` get the k most played songs they have not heard.
 
     Without ``k``, each listener's own column ``k`` counts. A listener with h
     songs finds the answer among the first k + h popular songs, so each listener
-    expands only to those ranks.
+    is offered only those (see ``offer_popular``, also for ``within``).
     """
     users = _with_length(users, k)
     history = interactions.join(users, "user_id").select("user_id", "song_id", "k")
     sizes = history.groupBy("user_id", "k").agg(F.count(F.lit(1)).alias("heard"))
-    last = F.least(F.col("heard") + F.col("k"), F.lit(popularity.count()))
-    slots = sizes.select("user_id", "k", F.explode(F.sequence(F.lit(1), last)).alias("rank"))
-    offered = slots.join(popularity.select("rank", "song_id", "play_count"), "rank").join(
+    wanted = sizes.select(
+        "user_id", "k", F.least(F.col("heard") + F.col("k"), F.lit(popularity.count())).alias("last")
+    )
+    offered = offer_popular(wanted, "last", popularity, within).join(
         history.select("user_id", "song_id"), ["user_id", "song_id"], "left_anti"
     )
     w = Window.partitionBy("user_id").orderBy(F.col("rank").asc())
@@ -144,11 +177,13 @@ def recommend_known(
     k: int = 5,
     score_policy: str = "simple",
     asked: DataFrame | None = None,
+    within: str | None = None,
 ) -> DataFrame:
     """One list per listener with plays: personalised, else popularity fallback.
 
     ``asked`` (user_id, k) names listeners with plays and gives each their own
-    list length instead of ``k``.
+    list length instead of ``k``. ``within`` names a field of all ids, such as a
+    day; listeners then get only songs that share theirs.
     """
     scores = candidate_scores(unseen_candidates(interactions, neighbors), score_policy)
     if asked is None:
@@ -158,7 +193,7 @@ def recommend_known(
         users = _with_length(asked, None)
         personal = ranked_candidates(scores).join(users, "user_id").where(F.col("rank") <= F.col("k")).drop("k")
     without = users.join(scores.select("user_id").distinct(), "user_id", "left_anti")
-    return personal.unionByName(fallback_unheard(without, interactions, popularity))
+    return personal.unionByName(fallback_unheard(without, interactions, popularity, within=within))
 
 
 def with_catalogue(recommendations: DataFrame, songs: DataFrame) -> DataFrame:

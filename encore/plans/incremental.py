@@ -1,4 +1,4 @@
-"""Day-by-day maintenance of the interactions table and the stored lists.
+"""Day-by-day maintenance of the interactions table.
 
 Batches are calendar days of arrival (``ingested_at``). The interactions
 table is kept as merge-on-read: each merged day writes its own aggregated
@@ -13,14 +13,13 @@ de-duplication of the whole log.
 from __future__ import annotations
 
 import uuid
-from datetime import datetime, timedelta, timezone
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from encore.operators.plays import valid_plays
-from encore.plans.model import ItemModel
 from encore.session import job_folder
 from encore.sources.tables import read_play_events
 
@@ -137,51 +136,3 @@ def upsert_interactions(spark: SparkSession, root: str) -> DataFrame:
     merge_days(read_play_events(spark, root), target)
     compact(spark, target)
     return current_interactions(spark, target)
-
-
-# ------------------------------------------------------------ list refresh
-
-
-def refresh_lists(events: DataFrame, target: str, days: list | None = None, k: int = 5) -> None:
-    """Merge pending days, then store new lists made from the merged table.
-
-    Each call stores the lists once, so a call after each arrival day keeps
-    every day's lists. After a stop, the next call takes up the days that are
-    not yet recorded, and makes the lists anew if they were not stored.
-    """
-    spark = events.sparkSession
-    merge_days(events, target, days)
-    merged = merged_rows(spark, target)
-    rows = sum(merged.values())
-    stored = _newest_lists(spark, target)
-    # Merged days only grow, so an equal number of rows means equal rows.
-    if not merged or (stored and stored["version"].endswith(f"-{rows}")):
-        return
-    version = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}-{rows}"
-    received = current_interactions(spark, target)
-    model = ItemModel().fit_interactions(received, f"{target}/model/{version}")
-    model.recommend_all(k).write.parquet(f"{target}/lists/{version}")
-    _append_log(spark, target, [(max(merged), "lists", version)])
-
-
-def refresh_each_day(events: DataFrame, target: str, k: int = 5) -> None:
-    """Work through all pending arrival days, storing the lists after each one."""
-    pending = events.select(_day().alias("day")).distinct().orderBy("day").collect()
-    for row in pending:
-        refresh_lists(events, target, [row["day"]], k)
-
-
-def _newest_lists(spark: SparkSession, target: str):
-    """The log's entry of the lists stored last, or None."""
-    return _log(spark, target).where("kind = 'lists'").orderBy(F.col("version").desc()).first()
-
-
-def stored_lists(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(f"{target}/lists/{_newest_lists(spark, target)['version']}")
-
-
-def incremental_recommendation_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Lists after the last arrival day; those of every earlier day are stored on the way."""
-    target = job_folder(spark, "refresh")
-    refresh_each_day(read_play_events(spark, root), target)
-    return stored_lists(spark, target)

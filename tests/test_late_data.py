@@ -82,32 +82,3 @@ def test_fingerprint_sees_a_microsecond(spark):
         return table_fingerprint(df, "t").first()["fingerprint"]
 
     assert of(START) != of(START + timedelta(microseconds=1))
-
-
-def test_lists_are_stored_after_each_day_and_resume(spark):
-    target = tempfile.mkdtemp()
-    log = plays(spark, [(1, 1, 0), (1, 2, 0), (2, 1, 1), (3, 3, 2)])
-    lists = lambda: {(r.user_id, r.song_id) for r in INC.stored_lists(spark, target).collect()}
-    first, second = (START.date() + timedelta(days=d) for d in (0, 1))
-    INC.refresh_lists(log, target, [first])
-    assert lists() == set()
-    # Stopped between merging a day and storing its lists.
-    INC.merge_days(log, target, [second])
-    INC.refresh_lists(log, target, [second])
-    assert lists() == {(2, 2)}
-    INC.refresh_each_day(log, target)
-    expected = {(1, 3), (2, 2), (3, 1), (3, 2)}
-    assert lists() == expected
-    versions = INC._log(spark, target).where("kind = 'lists'").count()
-    INC.refresh_each_day(log, target)
-    assert lists() == expected and INC._log(spark, target).where("kind = 'lists'").count() == versions == 3
-
-
-def test_whole_refresh_stores_lists_of_each_day(spark, tmp_path, monkeypatch):
-    log = plays(spark, [(1, 1, 0), (1, 2, 0), (2, 1, 1)])
-    log.write.parquet(f"{tmp_path}/play_events.parquet")
-    target = f"{tmp_path}/refresh"
-    monkeypatch.setattr(INC, "job_folder", lambda spark, name: target)
-    INC.incremental_recommendation_refresh(spark, str(tmp_path))
-    days = [r["day"] for r in INC._log(spark, target).where("kind = 'lists'").orderBy("day").collect()]
-    assert days == [START.date(), START.date() + timedelta(days=1)]

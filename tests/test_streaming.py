@@ -35,16 +35,6 @@ def test_stream_result_matches_batch(spark, odd, oracle_odd, job, sql):
     assert_same(job(spark, odd), oracle_odd, sql)
 
 
-def test_refresh_matches_batch_lists(spark, sf0001):
-    from tests.compare import Oracle
-
-    assert_same(
-        INC.incremental_recommendation_refresh(spark, sf0001),
-        Oracle(sf0001),
-        RC.RECOMMEND_ALL_USERS_SQL,
-    )
-
-
 def land_in_parts(spark, events, folder, parts):
     """Write the log as ``parts`` files in arrival order; returns their paths."""
     order = Window.orderBy("ingested_at", "user_id")
@@ -147,16 +137,3 @@ def test_day_merges_are_idempotent(spark, sf0001, tmp_path):
     got = INC.current_interactions(spark, target)
     want = PR.build_interactions(spark, sf0001)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-
-
-def test_refresh_resumes_after_stop(spark, sf0001, tmp_path):
-    events = read_play_events(spark, sf0001)
-    days = sorted(r[0] for r in events.select(F.to_date("ingested_at")).distinct().collect())
-    target = str(tmp_path / "refresh")
-    INC.refresh_lists(events, target, days[:3])
-    INC.refresh_lists(events, target, days[:3])
-    INC.refresh_lists(events, target)
-    # Scores are sums of doubles, so compare them to 9 places.
-    got = INC.stored_lists(spark, target).withColumn("score", F.round("score", 9))
-    want = RC.recommend_all_users(spark, sf0001).withColumn("score", F.round("score", 9))
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
