@@ -16,9 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# 1: the word must agree; 0: it is ignored. Every mask spans ten words.
-MASKS = ("1101100101", "1011010011", "1110001101", "1001101110")
-SPAN = len(MASKS[0])
+from encore.llm.storage import written
+
+# 1: the word must agree; 0: it is ignored. However the replaced words of an
+# overlap that counts are spread, one of these masks fits between them.
+MASKS = ("111011", "11001011", "11111", "101111", "111101", "110111")
+# A shorter item must be copied without any change.
+LENIENT_WORDS = 10
 # Shortest overlap that counts, and what a replaced word costs inside one.
 MIN_OVERLAP = 13
 MISMATCH = -3
@@ -48,12 +52,12 @@ class Benchmark:
         self.starts = np.concatenate([[0], np.cumsum(self.lengths)]).astype(np.int64)
         self.tokens = np.array([w for row in rows for w in row], np.int64)
         rng = np.random.default_rng(7)
-        self.factors = rng.integers(1, 2**62, (len(MASKS), SPAN), dtype=np.int64) * 2 + 1
+        self.factors = rng.integers(1, 2**62, (len(MASKS), max(map(len, MASKS))), dtype=np.int64) * 2 + 1
         owner = np.repeat(np.arange(len(rows)), self.lengths)
         hashes, places = [], []
         for mask in range(len(MASKS)):
             found, at = self.seeds(self.tokens, mask)
-            inside = owner[at] == owner[at + SPAN - 1] if len(at) else np.zeros(0, bool)
+            inside = owner[at] == owner[at + len(MASKS[mask]) - 1] if len(at) else np.zeros(0, bool)
             hashes.append(found[inside])
             places.append(at[inside])
         self.seed_hashes, self.seed_places = [], []
@@ -68,7 +72,7 @@ class Benchmark:
         Token 0 is a word outside the benchmark; a seed that looks at one
         cannot match and is left out.
         """
-        count = len(tokens) - SPAN + 1
+        count = len(tokens) - len(MASKS[mask]) + 1
         if count <= 0:
             return np.zeros(0, np.int64), np.zeros(0, np.int64)
         looked_at = [i for i, bit in enumerate(MASKS[mask]) if bit == "1"]
@@ -118,6 +122,8 @@ class Benchmark:
         if high - low < least:
             return None
         equal = own == tokens[low + shift : high + shift]
+        if length < LENIENT_WORDS and not equal.all():
+            return None
         run = np.concatenate([[0], np.cumsum(np.where(equal, 1, MISMATCH))])
         # A stretch begins and ends with an equal word.
         before = np.where(equal, run[:-1], OUT_OF_REACH)[: len(equal) - least + 1]
@@ -132,15 +138,15 @@ class Benchmark:
         return item, low + shift + start, low + start, end - start, int(equal[start:end].sum())
 
 
-def _blocks(benchmark: DataFrame, key: str, text: str, block_words: int) -> Iterator[Benchmark]:
-    """The benchmark in blocks that fit one task's memory."""
+def _blocks(benchmark: DataFrame, key: str, text: str, block_words: int) -> Iterator[tuple[Benchmark, bool]]:
+    """The benchmark in blocks that fit one task's memory, and whether there are several."""
     items = benchmark.select(F.col(key).alias("key"), F.col(text).alias("text")).where("text is not null")
     words = items.agg(F.sum(F.length("text") / 4)).first()[0] or 0
     blocks = int(words // block_words) + 1
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("key", "text"), F.lit(blocks)) == block).collect()
         if rows:
-            yield Benchmark([row["key"] for row in rows], [row["text"] for row in rows])
+            yield Benchmark([row["key"] for row in rows], [row["text"] for row in rows]), blocks > 1
 
 
 def find_contamination(
@@ -158,8 +164,9 @@ def find_contamination(
     words), its length and its equal words. An overlap has at least 13 words,
     or the whole item if that is shorter; in it, each replaced word must be
     paid for by three equal ones. It begins and ends with an equal word, unless
-    it is the whole item. Case, punctuation and white space are ignored. Items of under ten words are too short to prove anything and are
-    never reported. Null and empty texts match nothing; an empty benchmark
+    it is the whole item. Case, punctuation and white space are ignored. Items of
+    under ten words must be copied without any change; those of under five are
+    ordinary phrases and are never reported. Null and empty texts match nothing; an empty benchmark
     gives no rows. Every word of every document is searched; a benchmark of
     more than ``block_words`` is searched in several passes.
     """
@@ -190,8 +197,10 @@ def find_contamination(
     names = ["key", "item", "doc_start", "item_start", "n_words", "n_equal"]
     item_type = _arrow_type(benchmark, item_key)
     result = docs.sparkSession.createDataFrame([], schema)
-    for block in _blocks(benchmark, item_key, item_text, block_words):
-        result = result.unionByName(source.mapInArrow(search(block, item_type), schema))
+    for block, several in _blocks(benchmark, item_key, item_text, block_words):
+        found = source.mapInArrow(search(block, item_type), schema)
+        # Once its rows are written, a block leaves the driver's memory.
+        result = result.unionByName(written(found, "passages") if several else found)
     return result.withColumnsRenamed({"key": key, "item": item_key})
 
 
