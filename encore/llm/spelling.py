@@ -88,9 +88,11 @@ def near_words(words: DataFrame) -> DataFrame:
     entries = signatures(words, letter_groups(words))
     left = entries.select("signature", F.col("role").alias("role_a"), F.col("word").alias("a"), F.col("n").alias("n_a"))
     right = entries.select("signature", F.col("role").alias("role_b"), F.col("word").alias("b"), F.col("n").alias("n_b"))
-    equal = (F.col("role_a") == EQUAL) & (F.col("role_b") == EQUAL) & (F.col("a") < F.col("b"))
-    longer = (F.col("role_a") == SHORTER) & (F.col("role_b") == LONGER)
-    pairs = left.join(right, "signature").where((equal | longer) & (F.levenshtein("a", "b", 1) == 1))
+    # One expression over both roles: a filter on either side alone would keep Spark
+    # from using the same shuffle for both.
+    roles = F.col("role_a") * 3 + F.col("role_b")
+    fitting = (roles == SHORTER * 3 + LONGER) | (roles == EQUAL) & (F.col("a") < F.col("b"))
+    pairs = left.join(right, "signature").where(fitting & (F.levenshtein("a", "b", 1) == 1))
     return pairs.select("a", "n_a", "b", "n_b").distinct()
 
 
