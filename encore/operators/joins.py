@@ -9,8 +9,8 @@ from encore.session import job_folder
 
 # A key is frequent if it has more than one in so many rows, so there are fewer such keys.
 FREQUENT_SHARE = 10_000
-# Rows that one task takes without trouble, however few there are in all.
-TASK_ROWS = 100_000
+# Keys with fewer rows are never split, however few rows there are in all.
+TASK_ROWS = 1_000
 
 
 def with_known_size(df: DataFrame, name: str = "join-side") -> DataFrame:
