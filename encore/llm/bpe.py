@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
+from encore.llm.memory import released
 from encore.llm.shingles import small_batches
 
 # Longest text whose pieces between spaces are encoded on their own.
@@ -40,7 +41,7 @@ CLOSED_WORD = "([a-zß-öø-ÿ])([.,:;!?]+) "
 # New words that are encoded as one line.
 LINE_WORDS = 1_000
 # Pieces, and ids of pieces, that a worker remembers before it forgets them all.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 300_000
 REMEMBERED_IDS = 4_000_000
 
 
@@ -257,7 +258,7 @@ def encode_texts(
     names = ["key", "ids", "decoded"] if decode else ["key", "ids"]
     kind = source.schema["key"].dataType.simpleString()
     schema = f"key {kind}, ids binary" + (", decoded string" if decode else "")
-    return source.mapInArrow(run, schema).withColumnRenamed("key", key)
+    return source.mapInArrow(lambda batches: released(run(batches)), schema).withColumnRenamed("key", key)
 
 
 def decode_ids(

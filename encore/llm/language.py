@@ -17,11 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore.llm.memory import released
+
 UNDETERMINED = "und"
 LONGEST_GRAM = 5
 WORD = re.compile(r"[^\W\d_]+")
 # Words remembered per task before the memory is emptied.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
 
 
 @dataclass
@@ -187,5 +189,5 @@ def identify_language(
     source = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     kind = source.schema["key"].dataType.simpleString()
     return source.mapInArrow(
-        lambda batches: _classify(model, batches), f"key {kind}, lang_pred string, score double"
+        lambda batches: released(_classify(model, batches)), f"key {kind}, lang_pred string, score double"
     ).withColumnRenamed("key", key)
