@@ -8,7 +8,7 @@ base64, minified code and scripts without spaces.
 
 The tokenizer must lower-case A-Z and separate tokens at white space and around
 punctuation. So short texts, which don't gain from halving, are split there, and
-each different piece is encoded once per worker.
+each different piece is encoded once per task.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ PLAIN_WORD = "^[a-zß-öø-ÿ]+$"
 CLOSED_WORD = "([a-zß-öø-ÿ])([.,:;!?]+) "
 # New words that are encoded as one line.
 LINE_WORDS = 1_000
-# Pieces, and ids of pieces, that a worker remembers before it forgets them all.
+# Pieces, and ids of pieces, that a task remembers before it forgets them all.
 REMEMBERED_PIECES = 300_000
 REMEMBERED_IDS = 4_000_000
 
@@ -225,12 +225,6 @@ def _shipped(tokenizer_path: str) -> str:
     return SparkFiles.get(tokenizer_path.rsplit("/", 1)[-1])
 
 
-@lru_cache(maxsize=1)
-def _encoder(path: str) -> Encoder:
-    """One encoder for all tasks that a worker runs in turn, so that they share its memory."""
-    return Encoder(load_tokenizer(path))
-
-
 def encode_texts(
     docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text: str = "text", decode: bool = False
 ) -> DataFrame:
@@ -246,7 +240,7 @@ def encode_texts(
     source = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(_shipped(tokenizer_path))
+        encoder = Encoder(load_tokenizer(_shipped(tokenizer_path)))
         decoder = Decoder(encoder.tokenizer) if decode else None
         for batch in small_batches(batches):
             ids, lengths = encoder.encode(batch.column("text"))
