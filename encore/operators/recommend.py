@@ -111,7 +111,7 @@ def offer_popular(users: DataFrame, last: str, popularity: DataFrame, within: st
     keys = ["block"] + ["shared"] * len(shared)
     columns = users.columns
     users = users.select("*", *[F.col("user_id")[within].alias("shared") for _ in shared])
-    near = users.withColumn("block", F.lit(0)).join(F.broadcast(blocks.where("block = 0")), keys)
+    near = users.withColumn("block", F.when(F.col(last) > 0, 0)).join(F.broadcast(blocks.where("block = 0")), keys)
     near = near.select(*columns, F.inline(F.slice("popular", F.lit(1), F.col(last).cast("int"))))
     wanted = F.sequence(F.lit(1), F.ceil(F.col(last) / POPULAR_BLOCK).cast("int") - 1)
     more = users.where(F.col(last) > POPULAR_BLOCK).withColumn("block", F.explode(wanted))
