@@ -13,12 +13,17 @@ exactly.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from encore.llm.bpe import encode_texts
+from encore.llm.storage import written
+
 BUDGET_TOKENS = 1_024
 HISTORY_TOKENS = 256
 # Control strings: a turn's role follows OPEN up to BODY, its text ends at CLOSE.
@@ -38,10 +43,57 @@ def unescape(text: str) -> str:
 
 
 def count_tokens(text: Column) -> Column:
-    """Words and punctuation marks, a close lower bound of any tokenizer's count."""
+    """Words and punctuation marks, an estimate of a tokenizer's count."""
     return F.regexp_count(text, F.lit(r"\w+|[^\w\s]"))
 
 
+def plan_windows(tokens: list[int], system: bool, budget: int, history: int) -> list[tuple[int, int, int]]:
+    """Windows over turns of these token counts: first turn shown, first new turn, end.
+
+    All but the first window also show turn 0 if that is a ``system`` turn, and
+    up to ``history`` tokens of the whole turns before the new ones. Only a window
+    with a single new turn may hold more than ``budget`` tokens, and it shows no
+    history then.
+    """
+    total = [0, *accumulate(tokens)]
+    windows, start = [], 0
+    while start < len(tokens):
+        opening = 1 if system and start else 0
+        room = budget - total[opening]
+        spare = max(0, min(history, room - tokens[start]))
+        shown = max(opening, bisect_left(total, total[start] - spare, 0, start))
+        end = max(start + 1, bisect_right(total, total[shown] + room) - 1)
+        windows.append((shown, start, end))
+        start = end
+    return windows
+
+
+def _window_turns(turns: DataFrame, budget: int, history: int) -> DataFrame:
+    """``key``, ``window``, ``n`` and ``new`` of every turn that a window shows."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, (sizes, system) in enumerate(zip(batch["tokens"].to_pylist(), batch["system"].to_pylist())):
+                rows = [
+                    (i, window, n + 1, n >= start)
+                    for window, (shown, start, end) in enumerate(plan_windows(sizes, system, budget, history))
+                    for n in [*([0] if system and start else []), *range(shown, end)]
+                ]
+                at, *columns = zip(*rows)
+                kinds = (pa.int64(), pa.int32(), pa.bool_())
+                yield pa.RecordBatch.from_arrays(
+                    [batch["key"].take(pa.array(at)), *map(pa.array, columns, kinds)], names=["key", "window", "n", "new"]
+                )
+
+    # Only the numbers of a conversation's tokens meet here, not its texts.
+    sizes = F.transform(F.array_sort(F.collect_list(F.struct("n", "tokens"))), lambda t: t["tokens"])
+    counts = turns.groupBy("key").agg(
+        sizes.alias("tokens"), F.bool_or((F.col("n") == 1) & (F.col("role") == "system")).alias("system")
+    )
+    kind = turns.schema["key"].dataType.simpleString()
+    return counts.mapInArrow(run, f"key {kind}, window long, n int, new boolean")
+
+
 def format_windows(
     conversations: DataFrame,
     key: str = "conv_id",
@@ -50,66 +102,56 @@ def format_windows(
     text: str = "text",
     budget: int = BUDGET_TOKENS,
     history: int = HISTORY_TOKENS,
+    tokenizer: str | None = None,
 ) -> DataFrame:
     """One row per window of every conversation.
 
-    Returns ``key``, ``window``, ``formatted``, ``loss_spans`` and ``turn_numbers``.
+    Returns ``key``, ``window``, ``n_tokens``, ``formatted``, ``loss_spans`` and ``turn_numbers``.
 
     Turns are taken in the order of ``turn`` (null first; ties by role, then
-    text). ``budget`` tokens of new turns go into a window; a longer turn fills
-    one or more on its own. A first turn with the role ``system`` is repeated in
-    every window, and so are the latest turns before it up to ``history``
-    tokens. ``loss_spans`` lists start and length, in characters of
+    text). A window holds whole turns of at most ``budget`` tokens, its system
+    turn and history included; only a single new turn may exceed that. A first
+    turn with the role ``system`` is repeated in every window, and so are the
+    latest turns before it, up to ``history`` tokens. Tokens are those of the
+    turns as formatted, by the ``tokenizer`` file if given, else words and
+    punctuation marks. ``loss_spans`` lists start and length, in characters of
     ``formatted``, of the assistant texts trained on in this window: each text
     of the conversation once. Null roles and texts are empty. Repeated rows are
-    turns of their own.
+    turns of their own, and rows without a key are one conversation.
     """
-    content = F.coalesce(F.col(text).cast("string"), F.lit(""))
     turns = conversations.select(
-        F.col(key).alias("key"),
+        # Null keys are equal within a struct.
+        F.struct(F.col(key).alias("id")).alias("key"),
         F.col(turn).alias("turn"),
         F.coalesce(F.col(role).cast("string"), F.lit("")).alias("role"),
-        escape(content).alias("text"),
-        count_tokens(content).alias("tokens"),
-    )
-    order = Window.partitionBy("key").orderBy("turn", "role", "text")
-    placed = turns.select(
-        "*",
-        F.row_number().over(order).alias("n"),
-        F.sum("tokens").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("total"),
-    ).withColumn("window", F.floor(F.greatest(F.col("total") - 1, F.lit(0)) / budget))
-    # Tokens between a turn and the end of its window decide whether the next one repeats it.
-    last = Window.partitionBy("key", "window")
-    placed = placed.withColumn("left", F.max("total").over(last) - F.col("total") + F.col("tokens"))
-    following = F.lead("window").over(Window.partitionBy("key").orderBy("n"))
-    ends = Window.partitionBy("key", "window")
-    placed = placed.withColumn("next", following).withColumn("next", F.max("next").over(ends))
-    system = (F.col("n") == 1) & (F.col("role") == "system")
-    repeated = placed.where((F.col("next") > F.col("window")) & ~system & (F.col("left") <= history)).select(
-        "key", F.col("next").alias("window"), "n", "role", "text", F.lit(False).alias("new")
-    )
-    fresh = placed.select("key", "window", "n", "role", "text", F.lit(True).alias("new"))
-    windows = placed.select("key", "window").distinct()
-    systems = placed.where(system).select("key", F.col("window").alias("first"), "n", "role", "text")
-    opened = (
-        systems.join(windows, "key")
-        .where(F.col("window") > F.col("first"))
-        .select("key", "window", "n", "role", "text", F.lit(False).alias("new"))
+        escape(F.coalesce(F.col(text).cast("string"), F.lit(""))).alias("text"),
     )
-    rows = fresh.unionByName(repeated).unionByName(opened)
     head = F.concat(F.lit(OPEN), escape(F.col("role")), F.lit(BODY))
+    line = F.concat(head, "text", F.lit(CLOSE))
+    if tokenizer:
+        source = turns.select(F.struct("*").alias("turn"), line.alias("line"))
+        encoded = encode_texts(source, tokenizer, key="turn", text="line")
+        turns = encoded.select("turn.*", (F.length("ids") / 4).cast("bigint").alias("tokens"))
+    else:
+        turns = turns.withColumn("tokens", count_tokens(line).cast("bigint"))
+    order = Window.partitionBy("key").orderBy("turn", "role", "text")
+    turns = written(turns.withColumn("n", F.row_number().over(order)), "turns")
+    rows = _window_turns(turns, budget, history).join(turns, ["key", "n"])
     lined = rows.select(
         "key",
         "window",
+        "tokens",
         F.struct(
             "n",
-            F.concat(head, "text", F.lit(CLOSE)).alias("line"),
+            line.alias("line"),
             F.length(head).alias("skip"),
             F.length("text").alias("length"),
             (F.col("new") & (F.col("role") == "assistant")).alias("trained"),
         ).alias("turn"),
     )
-    grouped = lined.groupBy("key", "window").agg(F.array_sort(F.collect_list("turn")).alias("turns"))
+    grouped = lined.groupBy("key", "window").agg(
+        F.array_sort(F.collect_list("turn")).alias("turns"), F.sum("tokens").alias("n_tokens")
+    )
     spans = F.aggregate(
         "turns",
         F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,length:int>>").alias("spans")),
@@ -128,8 +170,9 @@ def format_windows(
         lambda done: done["spans"],
     )
     return grouped.select(
-        F.col("key").alias(key),
-        F.col("window").cast("bigint").alias("window"),
+        F.col("key.id").alias(key),
+        "window",
+        "n_tokens",
         F.concat_ws("", F.transform("turns", lambda t: t["line"])).alias("formatted"),
         spans.alias("loss_spans"),
         F.transform("turns", lambda t: t["n"]).alias("turn_numbers"),

@@ -121,15 +121,15 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return filter_urls(read_table(spark, sf_dir, "pages"), URL_RULES)
 
 
-def conversation_digests(conversations: DataFrame) -> DataFrame:
+def conversation_digests(conversations: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Turns and loss text of every conversation as read back from its formatted windows."""
-    windows = written(format_windows(conversations), "chat-windows")
+    windows = written(format_windows(conversations, tokenizer=tokenizer), "chat-windows")
     turns = F.array_sort(F.collect_list(F.struct("n", "role", "text", "loss_text")))
     read = read_windows(windows).groupBy("conv_id").agg(turns.alias("turns"))
     lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
     loss = F.concat_ws("", F.transform("turns", lambda t: t["loss_text"]))
-    sizes = windows.groupBy("conv_id").agg(F.sum(F.length("formatted")).alias("formatted_chars"))
-    return read.join(sizes, "conv_id").select(
+    sizes = windows.groupBy(F.col("conv_id").alias("sized")).agg(F.sum(F.length("formatted")).alias("formatted_chars"))
+    return read.join(sizes, F.col("conv_id").eqNullSafe(F.col("sized"))).select(
         "conv_id",
         F.size("turns").cast("bigint").alias("n_turns"),
         F.sha2(F.concat_ws("", lines), 256).alias("turns_sha256"),

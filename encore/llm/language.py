@@ -162,7 +162,8 @@ def _classify(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterat
             rows = [seen[w] if w in seen else row_of(w) for w in words]
             *total, known = table[rows].sum(axis=0, dtype=np.float64)
             if not known:
-                predicted.append(UNDETERMINED)
+                lettered = model.languages and any(c.isalpha() for word in words for c in word)
+                predicted.append(model.languages[0] if lettered else UNDETERMINED)
                 scores.append(0.0)
                 continue
             total = np.array(total)
@@ -181,10 +182,11 @@ def identify_language(
     """Predict the language of every whole text: ``key``, ``lang_pred``, ``score``.
 
     ``score`` is the winner's share of the likelihood, 0 to 1. A text that is
-    null, empty or without letters is ``und`` with score 0, as is one of which
-    the model knows no character, and every text if the model knows no language.
-    Equal totals go to the first language in alphabetical order. Each input row
-    gives one output row.
+    null, empty or without letters is ``und`` with score 0, and so is every text
+    if the model knows no language. Equal totals go to the first language in
+    alphabetical order. So does a text of which the model knows no character,
+    such as one in an unseen script, but with score 0. Each input row gives one
+    output row.
     """
     source = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     kind = source.schema["key"].dataType.simpleString()

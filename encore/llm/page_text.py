@@ -12,6 +12,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
+from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -53,54 +54,45 @@ def shared_lines(lines: list, other: list) -> list[int]:
     return [*range(start), *reversed(middle), *range(len(lines) - end, len(lines))]
 
 
-def nearest_pages(lines: DataFrame) -> DataFrame:
-    """``key``, its ``lines`` and those of the nearest page (``other``) of its host.
+def nearest_of(path: str, *others: dict | None) -> dict | None:
+    """The page whose path has the longest common start with ``path``; the first of equals."""
+    found = [page for page in others if page]
+    return max(found, key=lambda page: len(commonprefix([path, page["path"]])), default=None)
 
-    Pages are ranked by host, path and key. A page's neighbour is the one before
-    it, or the one after it for the first of a host; it is null for a host's only page.
+
+def neighbours(lines: DataFrame) -> DataFrame:
+    """Each page with the pages ``before`` and ``after`` it in its host, by path.
+
+    In the order of paths, one of these two has the longest common start with
+    the page's own path. They are null where the host has no such page.
     """
-    ranked = global_rank(lines, [F.col("host"), F.col("path"), F.col("key")])
-    before = ranked.select((F.col("rank") + 1).alias("rank"), F.struct("host", "lines").alias("before"))
-    after = ranked.select((F.col("rank") - 1).alias("rank"), F.struct("host", "lines").alias("after"))
-    other = F.when(F.col("before.host") == F.col("host"), F.col("before.lines")).when(
-        F.col("after.host") == F.col("host"), F.col("after.lines")
-    )
-    return (
-        ranked.join(before, "rank", "left").join(after, "rank", "left").select("key", "lines", other.alias("other"))
-    )
+    ranked = numbered = global_rank(lines, [F.col("host"), F.col("path"), F.col("row")])
+    for name, step in (("before", 1), ("after", -1)):
+        beside = numbered.select((F.col("rank") + step).alias("rank"), F.struct("host", "path", "lines").alias(name))
+        other = F.when(F.col(f"{name}.host") == F.col("host"), F.col(name))
+        ranked = ranked.join(beside, "rank", "left").withColumn(name, other)
+    return ranked.select("row", "path", "lines", "before", "after")
 
 
-def repeated_lines(pages: DataFrame) -> DataFrame:
-    """``key`` and ``repeated``, the places of lines that the nearest page shares.
+def repeated_lines(parsed: DataFrame) -> DataFrame:
+    """``row`` and ``repeated``, the places of blocks that the nearest page shares.
 
-    Pages without such lines are left out.
+    Pages without such blocks are left out.
     """
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            blocks = [read_blocks(html.as_py())[0] for html in batch["html"]]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch[name] for name in ("key", "host", "path")), pa.array(blocks, pa.list_(pa.string()))],
-                names=["key", "host", "path", "lines"],
-            )
-
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = zip(batch["lines"].to_pylist(), batch["other"].to_pylist())
-            found = [shared_lines(lines, other) if other else [] for lines, other in pairs]
-            yield pa.RecordBatch.from_arrays(
-                [batch["key"], pa.array(found, pa.list_(pa.int32()))], names=["key", "repeated"]
-            )
+            found = []
+            for path, lines, *others in zip(*(batch[name].to_pylist() for name in ("path", "lines", "before", "after"))):
+                other = nearest_of(path, *others)
+                found.append(shared_lines(lines, other["lines"]) if other else [])
+            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(found, pa.list_(pa.int32()))], names=["row", "repeated"])
 
-    kind = pages.schema["key"].dataType.simpleString()
     host, path = url_parts(F.col("url"))
-    lines = (
-        pages.select("key", host.alias("host"), path.alias("path"), "html")
-        .mapInArrow(read, f"key {kind}, host string, path string, lines array<string>")
-        .withColumn("lines", F.transform("lines", lambda line: F.xxhash64(line)))
+    lines = parsed.select(
+        "row", host.alias("host"), path.alias("path"), F.transform("blocks", lambda block: F.xxhash64(block)).alias("lines")
     )
-    aligned = nearest_pages(lines).mapInArrow(align, f"key {kind}, repeated array<int>")
-    return aligned.where(F.size("repeated") > 0)
+    return neighbours(lines).mapInArrow(align, "row long, repeated array<int>").where(F.size("repeated") > 0)
 
 
 def main_text(blocks: list[str], places: list[int], repeated: list[int] | None) -> tuple[str, int]:
@@ -127,29 +119,36 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", html:
     empty page has an empty text. Pages without a URL are compared with each
     other. Each input row gives one output row.
     """
-    rows = pages.select(
-        F.col(key).alias("key"), F.col(url).cast("string").alias("url"), F.col(html).cast("string").alias("html")
-    )
-    repeated = written(repeated_lines(rows), "repeated-lines").dropDuplicates(["key"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            blocks, places = zip(*(read_blocks(page.as_py()) for page in batch["html"])) if len(batch) else ((), ())
+            yield pa.RecordBatch.from_arrays(
+                [*(batch[name] for name in ("row", "key", "url")), pa.array(blocks, pa.list_(pa.string())), pa.array(places, pa.list_(pa.int32()))],
+                names=["row", "key", "url", "blocks", "places"],
+            )
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [
-                main_text(*read_blocks(page.as_py()), shared.as_py())
-                for page, shared in zip(batch["html"], batch["repeated"])
-            ]
+            columns = (batch[name].to_pylist() for name in ("blocks", "places", "repeated"))
+            texts, counts = zip(*map(main_text, *columns)) if len(batch) else ((), ())
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch["key"],
-                    batch["url"],
-                    pa.array([text for text, _ in texts], pa.string()),
-                    pa.array([n for _, n in texts], pa.int64()),
-                ],
+                [batch["key"], batch["url"], pa.array(texts, pa.string()), pa.array(counts, pa.int64())],
                 names=["key", "url", "text", "n_repeated"],
             )
 
+    # Keys may repeat or be null, so pages are told apart by a number, which is written with them.
+    rows = pages.select(
+        F.monotonically_increasing_id().alias("row"),
+        F.col(key).alias("key"),
+        F.col(url).cast("string").alias("url"),
+        F.col(html).cast("string").alias("html"),
+    )
     kind = rows.schema["key"].dataType.simpleString()
-    texts = rows.join(repeated, "key", "left").select("key", "url", "html", "repeated")
-    return texts.mapInArrow(run, f"key {kind}, url string, text string, n_repeated long").select(
+    parsed = written(
+        rows.mapInArrow(read, f"row long, key {kind}, url string, blocks array<string>, places array<int>"), "page-blocks"
+    )
+    found = parsed.join(written(repeated_lines(parsed), "repeated-lines"), "row", "left")
+    return found.drop("row").mapInArrow(clean, f"key {kind}, url string, text string, n_repeated long").select(
         F.col("key").alias(key), "url", "text", F.length("text").cast("bigint").alias("n_chars"), "n_repeated"
     )

@@ -66,11 +66,14 @@ def find_splitters(rows: DataFrame, parts: int) -> list[Splitter]:
             total = sum(row["size"] for row in counted)
             if not total:
                 return []
+        inside_of: dict[str, list] = {}
+        for row in counted:
+            inside_of.setdefault(row["prefix"][:depth], []).append(row)
         waiting: dict[str, list[int]] = {}
         starts: dict[str, tuple[int, int]] = {}
         for parent, wanted in targets.items():
             before, n_before = open_at[parent]
-            children = [row for row in counted if row["prefix"].startswith(parent)]
+            children = inside_of[parent]
             for row in children:
                 end = before + row["size"]
                 last = row is children[-1]

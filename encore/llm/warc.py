@@ -13,7 +13,7 @@ import hashlib
 import io
 import struct
 from collections.abc import Iterator
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 import zstandard
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.storage import open_folder, written
+from encore.operators.joins import spread_join
 from encore.session import job_folder
 
 DICTIONARY_FRAME = 0x184D2A5D
@@ -34,18 +35,21 @@ ARCHIVE_BYTES = 1_000_000_000
 LEVEL = 3
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_ID = "urn:page:"
+# Extension headers: the page's key and that of the page it refers to. Null keys have none.
+KEY, FIRST_KEY = "Page-Key", "Refers-To-Page-Key"
 
 
 def build_dictionary(pages: DataFrame, html: str = "html", sample_bytes: int = SAMPLE_BYTES) -> bytes:
     """A Zstandard dictionary from a sample of pages spread over the whole table.
 
-    About ``sample_bytes`` of text are used; pages are picked by a hash of their
-    content. Without enough text to learn from, the dictionary is empty.
+    About ``sample_bytes`` of text are used. Pages are picked by a hash of their
+    number, so that copies of a common page are picked one by one. Without
+    enough text to learn from, the dictionary is empty.
     """
-    texts = pages.select(F.col(html).alias("html")).where("length(html) > 0")
+    texts = pages.select("number", F.col(html).alias("html")).where("length(html) > 0")
     total = texts.agg(F.sum(F.least(F.length("html"), F.lit(SAMPLE_PAGE_CHARS)))).first()[0] or 0
     share = int(1_000_000 * min(1.0, sample_bytes / max(1, total)))
-    picked = texts.where(F.pmod(F.xxhash64("html"), F.lit(1_000_000)) < share)
+    picked = texts.where(F.pmod(F.xxhash64("number"), F.lit(1_000_000)) < share)
     rows = picked.select(F.substring("html", 1, SAMPLE_PAGE_CHARS).alias("html")).collect()
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, [row["html"].encode() for row in rows]).as_bytes()
@@ -58,19 +62,23 @@ def _record(kind: str, headers: dict[str, str], block: bytes) -> bytes:
     return "\r\n".join([*lines, f"Content-Length: {len(block)}", "", ""]).encode() + block + b"\r\n\r\n"
 
 
-def _page_record(key, url: str | None, html: str | None, digest: str, first, date: str) -> bytes:
+def _page_record(number: int, key, url: str | None, html: str | None, digest: str, first: dict | None, date: str) -> bytes:
     payload = (html or "").encode()
     head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     headers = {
-        "WARC-Record-ID": f"<{RECORD_ID}{key}>",
+        "WARC-Record-ID": f"<{RECORD_ID}{number}>",
         "WARC-Date": date,
-        "WARC-Target-URI": quote(url, safe="/:?#[]@!$&'()*+,;=%~") if url else f"{RECORD_ID}{key}",
+        "WARC-Target-URI": quote(url, safe="/:?#[]@!$&'()*+,;=%~") if url else f"{RECORD_ID}{number}",
         "Content-Type": "application/http; msgtype=response",
         "WARC-Payload-Digest": f"sha1:{base64.b32encode(bytes.fromhex(digest)).decode()}",
     }
+    if key is not None:
+        headers[KEY] = quote(str(key))
     if first is None:
         return _record("response", headers, head.encode() + payload)
-    headers |= {"WARC-Refers-To": f"<{RECORD_ID}{first}>", "WARC-Profile": REVISIT_PROFILE}
+    headers |= {"WARC-Refers-To": f"<{RECORD_ID}{first['number']}>", "WARC-Profile": REVISIT_PROFILE}
+    if first["key"] is not None:
+        headers[FIRST_KEY] = quote(str(first["key"]))
     return _record("revisit", headers, head.encode())
 
 
@@ -113,25 +121,36 @@ def write_archives(
 
     ``folder`` must be reachable by all executors. Of pages with equal content
     of at least ``min_revisit_bytes``, the one with the smallest key is stored
-    whole and the others refer to it. A null page has empty content. A null URL
-    is replaced by the record's own name. Archives that a failed task left
-    unfinished are not in the result.
+    whole and the others refer to it; null keys come last, and of equal keys
+    the first row. Every row gets a record of its own, repeated rows and null
+    keys included. A null page has empty content. A null URL is replaced by the
+    record's own name. Archives that a failed task left unfinished are not in
+    the result.
     """
-    dictionary = build_dictionary(pages, html)
     content = F.coalesce(F.col(html).cast("string"), F.lit(""))
-    rows = pages.select(
-        F.col(key).alias("key"), F.col(url).alias("url"), content.alias("html"), F.sha1(content).alias("digest")
+    # Keys may repeat or be null, so rows are told apart by a number, which is written with them.
+    rows = written(
+        pages.select(
+            F.monotonically_increasing_id().alias("number"),
+            F.col(key).alias("key"),
+            F.col(url).cast("string").alias("url"),
+            content.alias("html"),
+            F.sha1(content).alias("digest"),
+        ),
+        "pages",
     )
+    dictionary = build_dictionary(rows)
     copies = written(
         rows.where(F.octet_length("html") >= min_revisit_bytes)
         .groupBy("digest")
-        .agg(F.min("key").alias("first"), F.count(F.lit(1)).alias("n"))
+        .agg(F.min(F.struct(F.col("key").isNull().alias("unnamed"), "key", "number")).alias("first"), F.count("*").alias("n"))
         .where("n > 1")
         .select("digest", "first"),
         "equal-pages",
     )
-    linked = rows.join(copies, "digest", "left").select(
-        "key", "url", "html", "digest", F.when(F.col("first") != F.col("key"), F.col("first")).alias("first")
+    # A page with very many copies is dealt out over tasks.
+    linked = spread_join(rows, copies, ["digest"], "number", "left").select(
+        "number", "key", "url", "html", "digest", F.when(F.col("first.number") != F.col("number"), F.col("first")).alias("first")
     )
     files, path = open_folder(folder)
     files.create_dir(path, recursive=True)
@@ -140,7 +159,7 @@ def write_archives(
         task = TaskContext.get()
         done, archive = [], None
         for batch in batches:
-            for row in zip(*(batch[name] for name in ("key", "url", "html", "digest", "first"))):
+            for row in zip(*(batch[name] for name in ("number", "key", "url", "html", "digest", "first"))):
                 if archive is None:
                     name = f"pages-{task.partitionId():06d}-{len(done):04d}.warc.zst"
                     archive = _Archive(folder, name, task.taskAttemptId(), dictionary)
@@ -201,8 +220,8 @@ def read_archives(archives: DataFrame, folder: str, key_type: str = "bigint", pa
                 whole = headers["WARC-Type"] == "response"
                 if whole and base64.b32encode(hashlib.sha1(body).digest()).decode() != digest:
                     raise ValueError(f"damaged record {headers['WARC-Record-ID']} in {name}")
-                ids = [headers.get(h, "").strip("<>").removeprefix(RECORD_ID) for h in ("WARC-Record-ID", "WARC-Refers-To")]
-                row = (ids[0], headers["WARC-Target-URI"], length, digest, headers["WARC-Type"], ids[1] or None)
+                key, first = (unquote(headers[name]) if name in headers else None for name in (KEY, FIRST_KEY))
+                row = (key, headers["WARC-Target-URI"], length, digest, headers["WARC-Type"], first)
                 yield (*row, body if whole else None) if payload else row
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import io
+import random
 import tempfile
 
 import pytest
 
-from encore.llm.chat import format_windows, read_windows
+from encore.llm.chat import format_windows, plan_windows, read_windows
 from encore.llm.jobs import URL_RULES, conversation_digests
-from encore.llm.page_text import extract_text, shared_lines
+from encore.llm.page_text import extract_text, nearest_of, shared_lines
 from encore.llm.url_filter import filter_urls
 from encore.llm.warc import _page_record, read_archive, read_archives, write_archives
 
@@ -42,6 +43,19 @@ def test_unmarked_pages_lose_shared_lines(spark):
     assert found[6] == found[7] == "t"
 
 
+def test_repeated_and_missing_page_ids(spark):
+    rows = [(i, f"http://h/{u}", f"<div>Top</div><p>{u}") for i, u in [(1, "a"), (1, "b"), (None, "c"), (None, "d")]]
+    table = spark.createDataFrame([*rows, rows[0]], "page_id long, url string, html string")
+    found = sorted((r["url"][-1], r["text"]) for r in extract_text(table).collect())
+    assert found == [("a", "Top\n\na"), ("a", "Top\n\na"), ("b", "b"), ("c", "c"), ("d", "d")]
+
+
+def test_nearest_page_has_the_longest_common_path():
+    before, after = {"path": "/news/1"}, {"path": "/shop/cart"}
+    assert nearest_of("/shop/bags", before, after) is after and nearest_of("/x", before, after) is before
+    assert nearest_of("/x", None, after) is after and nearest_of("/x", None, None) is None
+
+
 def test_longest_common_subsequence():
     def length(a, b):
         row = [0] * (len(b) + 1)
@@ -51,8 +65,6 @@ def test_longest_common_subsequence():
                 row[j + 1] = last[j] + 1 if x == y else max(last[j + 1], row[j])
         return row[-1]
 
-    import random
-
     rng = random.Random(5)
     for _ in range(300):
         a, b = ([rng.choice("abcd") for _ in range(rng.randint(0, 12))] for _ in range(2))
@@ -86,10 +98,20 @@ def test_archives_round_trip(spark):
         assert rows[i]["payload"] == expected and rows[i]["payload_bytes"] == len((html or "").encode())
 
 
+def test_archives_keep_repeated_and_missing_keys(spark):
+    folder = tempfile.mkdtemp(prefix="archives-") + "/warc"
+    rows = [(None, "u", "same"), (4, "u", "same"), (4, "u", "same"), (None, "v", "lone"), (None, "v", "lone")]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = read_archives(write_archives(table, folder), folder).collect()
+    kinds = sorted((r["url"], r["key"] or 0, r["record_type"], r["refers_to"]) for r in found)
+    assert kinds[:3] == [("u", 0, "revisit", 4), ("u", 4, "response", None), ("u", 4, "revisit", 4)]
+    assert kinds[3:] == [("v", 0, "response", None), ("v", 0, "revisit", None)]
+
+
 def test_archive_without_dictionary():
     import zstandard
 
-    data = zstandard.ZstdCompressor().compress(_page_record(5, "http://h/", "x", "00" * 20, None, "2024-01-01T00:00:00Z"))
+    data = zstandard.ZstdCompressor().compress(_page_record(0, 5, "http://h/", "x", "00" * 20, None, "2024-01-01T00:00:00Z"))
     ((headers, block),) = read_archive(io.BytesIO(data))
     assert headers["WARC-Type"] == "response" and block.endswith(b"\r\n\r\nx")
 
@@ -114,6 +136,25 @@ def test_windows_restore_every_turn(spark, budget):
     assert all("be kind" in text for text in own)
 
 
+def test_windows_stay_within_their_budget():
+    rng = random.Random(3)
+    assert plan_windows([600, 1000, 448], False, 1024, 0) == [(0, 0, 1), (1, 1, 2), (2, 2, 3)]
+    for _ in range(2000):
+        tokens = [rng.randint(0, 30) for _ in range(rng.randint(1, 12))]
+        system, budget, history = rng.random() < 0.5, rng.randint(1, 80), rng.randint(0, 30)
+        windows = plan_windows(tokens, system, budget, history)
+        assert [n for _, start, end in windows for n in range(start, end)] == list(range(len(tokens)))
+        for shown, start, end in windows:
+            size = sum(tokens[shown:end]) + (tokens[0] if system and start else 0)
+            assert size <= budget or (end == start + 1 and not sum(tokens[shown:start]))
+            assert sum(tokens[shown:start]) <= history and not (system and start and not shown)
+
+
+def test_conversation_without_id(spark):
+    table = spark.createDataFrame([(None, 0, "user", "a"), (None, 1, "assistant", "b")], "conv_id long, turn long, role string, text string")
+    assert [(r["conv_id"], r["n_turns"], r["loss_chars"]) for r in conversation_digests(table).collect()] == [(None, 2, 1)]
+
+
 def test_empty_conversations(spark):
     table = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert conversation_digests(table).isEmpty()
