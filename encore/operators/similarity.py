@@ -22,6 +22,8 @@ NORMS = ("l1", "l2")
 DEFAULT_BLOCK_ROWS = 2048
 BLOCK_ROWS_CONF = "encore.cooccurrence.blockRows"
 
+SIDE_KEYS = ["user_id", "left_block", "right_block"]
+
 # Similarities equal after rounding to this many places tie.
 SIMILARITY_PLACES = 12
 
@@ -69,43 +71,16 @@ def cooccurrence(
     ``songs`` (column song_id) limits the first song of the pairs, and with it
     the work, to some songs.
     """
-    block = _block_rows(interactions, block_rows)
-    cells = interactions.select("user_id", "song_id", "play_count")
-    degree = cells.groupBy("user_id").agg(F.count(F.lit(1)).alias("songs"))
-    heavy = degree.where(F.col("songs") > block).select(
-        "user_id", F.ceil(F.col("songs") / F.lit(block)).cast("int").alias("blocks")
-    )
     sq = song_totals(interactions).select("song_id", "sq")
-    cells = (
-        cells.join(with_known_size(heavy), "user_id", "left")
-        .join(with_known_size(sq), "song_id")
-        .withColumn("blocks", F.coalesce(F.col("blocks"), F.lit(1)))
-        .withColumn("block", F.pmod(F.xxhash64("song_id"), F.col("blocks")).cast("int"))
-    )
-    spread = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    left = cells.select(
-        "user_id",
-        F.col("song_id"),
-        F.col("play_count").alias("c"),
-        "sq",
-        F.col("block").alias("left_block"),
-        spread.alias("right_block"),
-    )
-    right = cells.select(
-        "user_id",
-        F.col("song_id").alias("other_song_id"),
-        F.col("play_count").alias("other_c"),
-        F.col("sq").alias("other_sq"),
-        spread.alias("left_block"),
-        F.col("block").alias("right_block"),
-    )
+    cells = interactions.select("user_id", "song_id", F.col("play_count").alias("c")).join(with_known_size(sq), "song_id")
+    left, right = both_sides(cells, block_rows)
     # Each unordered pair is built and summed once (lower id first), then
     # mirrored, which halves the join output and the aggregation shuffle.
     wanted = F.col("song_id") < F.col("other_song_id")
     if songs is not None:
         left = left.join(songs.select("song_id"), "song_id", "left_semi")
         wanted = F.col("song_id") != F.col("other_song_id")
-    pairs = left.join(right, ["user_id", "left_block", "right_block"]).where(wanted)
+    pairs = left.join(right, SIDE_KEYS).where(wanted)
     half = pairs.groupBy("song_id", "other_song_id").agg(
         F.sum(F.col("c") * F.col("other_c")).cast("bigint").alias("dot"),
         F.count(F.lit(1)).alias("shared_listeners"),
@@ -114,14 +89,44 @@ def cooccurrence(
     )
     if songs is not None:
         return half.select("song_id", "other_song_id", "dot", "shared_listeners", "sq", "other_sq")
+    return mirrored(half, "dot", "shared_listeners")
+
+
+def both_sides(cells: DataFrame, block_rows: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """``cells`` (user_id, song_id, ...) twice, to be joined on SIDE_KEYS into pairs of songs.
+
+    On the second side all names but the listener's start with ``other_``.
+    Listeners with more than ``block_rows`` songs are split into blocks, as
+    ``cooccurrence`` describes.
+    """
+    block = _block_rows(cells, block_rows)
+    degree = cells.groupBy("user_id").agg(F.count(F.lit(1)).alias("songs"))
+    heavy = degree.where(F.col("songs") > block).select(
+        "user_id", F.ceil(F.col("songs") / F.lit(block)).cast("int").alias("blocks")
+    )
+    names = [name for name in cells.columns if name != "user_id"]
+    dealt = (
+        cells.join(with_known_size(heavy), "user_id", "left")
+        .withColumn("blocks", F.coalesce(F.col("blocks"), F.lit(1)))
+        .withColumn("block", F.pmod(F.xxhash64("song_id"), F.col("blocks")).cast("int"))
+    )
+    spread = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    left = dealt.select("user_id", *names, F.col("block").alias("left_block"), spread.alias("right_block"))
+    others = [F.col(name).alias(f"other_{name}") for name in names]
+    right = dealt.select("user_id", *others, spread.alias("left_block"), F.col("block").alias("right_block"))
+    return left, right
+
+
+def mirrored(half: DataFrame, *same: str) -> DataFrame:
+    """Both directions of each pair (song_id, other_song_id, sq, other_sq) with the columns ``same``."""
     columns = ["song_id", "other_song_id", "sq", "other_sq"]
     swapped = ["other_song_id", "song_id", "other_sq", "sq"]
     # Both directions come from one row, so the pair join runs once.
     directions = F.array(
         *[F.struct(*[F.col(x).alias(name) for x, name in zip(order, columns)]) for order in (columns, swapped)]
     )
-    return half.select(F.explode(directions).alias("p"), "dot", "shared_listeners").select(
-        "p.song_id", "p.other_song_id", "dot", "shared_listeners", "p.sq", "p.other_sq"
+    return half.select(F.explode(directions).alias("p"), *same).select(
+        "p.song_id", "p.other_song_id", *same, "p.sq", "p.other_sq"
     )
 
 
