@@ -58,6 +58,17 @@ RUN_COLUMNS = [
     "tags",
 ]
 
+PLAYBACK_COLUMNS = [
+    "playback_id",
+    "user_id",
+    "session_id",
+    "song_id",
+    "started_at",
+    "ms_played",
+    "skipped",
+    "list_variant",
+]
+
 TABLE_COLUMNS = {
     "play_events": PLAY_COLUMNS,
     "landing_rows": LANDING_COLUMNS,
@@ -101,3 +112,7 @@ def read_configs(spark: SparkSession, root: str) -> DataFrame:
 
 def read_runs(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "tracked_runs")
+
+
+def read_playbacks(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "playbacks").select(*PLAYBACK_COLUMNS)

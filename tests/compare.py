@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["play_events", "landing_rows", "songs", "rec_requests", "model_configs", "tracked_runs"]
+TABLES = ["play_events", "landing_rows", "songs", "rec_requests", "model_configs", "tracked_runs", "playbacks"]
 
 
 class Oracle:
