@@ -13,11 +13,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
 
     The rows are computed once however often they are read, survive a lost
     executor, and have a known size, so that Spark itself can choose between
-    a broadcast and a shuffle for a later join.
+    a broadcast and a shuffle for a later join. Zstandard keeps texts small.
     """
     spark = df.sparkSession
     folder = job_folder(spark, name)
-    df.write.parquet(folder)
+    df.write.option("compression", "zstd").parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 
