@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.parsing import (
+    MISSING_TOKENS,
     is_bad_number,
     is_bad_time,
     is_missing,
@@ -83,7 +84,8 @@ def play_log_from_csv(spark: SparkSession, path: str) -> DataFrame:
         elif name in TIMES:
             value = present(value).try_cast("timestamp_ntz")
         else:
-            value = F.when(~is_missing(value), value)
+            # White space counts here: a text of spaces is a text.
+            value = F.when(~F.lower(value).isin(MISSING_TOKENS), value)
         columns.append(value.alias(name))
     return text.select(*columns)
 

@@ -121,3 +121,10 @@ def test_files_with_different_headers_align(spark, tmp_path):
     write(tmp_path, [("1", "2")], ["user_id", "song_id"], "c.csv")
     with pytest.raises(ValueError, match="'last_played', 'play_count'"):
         play_log_from_csv(spark, str(tmp_path))
+
+
+def test_text_of_spaces_stays(spark, tmp_path):
+    lines = ["user_id,song_id,play_count,last_played,device", '1,2,3,2024-01-01,"  "', "1,2,3,2024-01-01,N/A", "1,2,3,2024-01-01,"]
+    (tmp_path / "log.csv").write_text("\n".join(lines))
+    found = play_log_from_csv(spark, str(tmp_path)).collect()
+    assert sorted((r.device or "" for r in found)) == ["", "", "  "]
