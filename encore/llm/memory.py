@@ -8,30 +8,14 @@ from collections.abc import Iterator
 import pyarrow as pa
 
 
-# Threads that allocate at once share so many pools of memory; by default each gets its own.
-POOLS = 2
-M_ARENA_MAX = -8
-# Batches after which freed memory goes back within a task.
-BATCHES = 16
-
-
 def released(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same batches; now and then and at the end, freed memory goes back to the system.
+    """The same batches; afterwards, what they took goes back to the system.
 
     Otherwise the C library and Arrow keep freed memory, and each executor holds
     the most that any task of any of its workers ever took.
     """
-    library = ctypes.CDLL(None)
-    if hasattr(library, "mallopt"):
-        library.mallopt(M_ARENA_MAX, POOLS)
-    for n, batch in enumerate(batches, 1):
-        yield batch
-        if n % BATCHES == 0:
-            _give_back(library)
-    _give_back(library)
-
-
-def _give_back(library: ctypes.CDLL) -> None:
+    yield from batches
     pa.default_memory_pool().release_unused()
-    if hasattr(library, "malloc_trim"):
-        library.malloc_trim(0)
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
