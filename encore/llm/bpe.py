@@ -13,6 +13,7 @@ each different piece is encoded once per task.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -40,6 +41,10 @@ PLAIN_WORD = "^[a-zß-öø-ÿ]+$"
 CLOSED_WORD = "([a-zß-öø-ÿ])([.,:;!?]+) "
 # New words that are encoded as one line.
 LINE_WORDS = 1_000
+# Threads of a worker's tokenizer. More hardly help while all cores have tasks, and each keeps memory of its own.
+THREADS = 2
+# New pieces that are encoded at once. Each takes the tokenizer up to a kilobyte.
+LEARNT_PIECES = 8_000
 # Pieces, and ids of pieces, that a task remembers before it forgets them all.
 REMEMBERED_PIECES = 300_000
 REMEMBERED_IDS = 4_000_000
@@ -185,7 +190,9 @@ class Encoder:
         pieces = coded.dictionary.to_pylist()
         if len(self.known) > REMEMBERED_PIECES or len(self.ids) > REMEMBERED_IDS:
             self._forget()
-        self._learn(pa.array([piece for piece in pieces if piece not in self.known], pa.large_string()))
+        new = [piece for piece in pieces if piece not in self.known]
+        for at in range(0, len(new), LEARNT_PIECES):
+            self._learn(pa.array(new[at : at + LEARNT_PIECES], pa.large_string()))
         places = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))[coded.indices.to_numpy()]
         lengths = np.diff(self.ends)[places]
         before = np.append(0, np.cumsum(lengths))
@@ -240,6 +247,8 @@ def encode_texts(
     source = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Read when the tokenizer first runs in this worker.
+        os.environ.setdefault("RAYON_NUM_THREADS", str(THREADS))
         encoder = Encoder(load_tokenizer(_shipped(tokenizer_path)))
         decoder = Decoder(encoder.tokenizer) if decode else None
         for batch in small_batches(batches):

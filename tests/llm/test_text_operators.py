@@ -8,10 +8,11 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from encore.llm.bpe import encode_texts, encode_unsplit
+from encore.llm.bpe import LEARNT_PIECES, Encoder, encode_texts, encode_unsplit
 from encore.llm.decontaminate import Benchmark, find_contamination
 from encore.llm.jobs import word_tokenizer
 from encore.llm.language import fit_language_model, identify_language
@@ -197,3 +198,15 @@ def test_all_stages_run_on_odd_tables(spark, odd):
     assert os.environ["TOKENIZER_DIR"]
     result = corpus_pipeline.run(spark, odd)
     assert result.columns == ["doc_id", "n_tokens", "ids"] and 500 < result.count() < 1000
+
+
+def test_new_words_are_encoded_a_few_at_a_time(monkeypatch):
+    """So a text of many different words doesn't take much memory at once."""
+    tokenizer = Tokenizer.from_file(word_tokenizer())
+    encoder, learn, sizes = Encoder(tokenizer), Encoder._learn, []
+    monkeypatch.setattr(Encoder, "_learn", lambda self, pieces: (sizes.append(len(pieces)), learn(self, pieces)))
+    texts = [" ".join(f"w{i}" for i in range(at, at + 9_000)) for at in (0, 9_000)]
+    ids, lengths = encoder.encode(pa.array(texts))
+    assert max(sizes) <= LEARNT_PIECES < sum(sizes) == 18_000
+    whole = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert ids.tolist() == whole[0] + whole[1] and lengths.tolist() == [len(x) for x in whole]
