@@ -40,6 +40,12 @@ def test_nearest_of_blocks_are_the_nearest_of_all(plays, task_cells):
     assert near.count() <= 3 * blocks * plays.select("song_id").distinct().count()
 
 
+def test_a_song_gets_its_nearest_once_however_many_blocks_it_meets(plays):
+    near = SP.song_products(plays, 3, task_cells=100)
+    assert SP.block_count(plays.count(), 100) > 3
+    assert near.groupBy("song_id").count().where("count > 3").isEmpty()
+
+
 def test_neighbours_move_no_row_for_each_product(plays):
     plan = SIM.song_neighbors(plays)._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan
