@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from copy import copy
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +29,17 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # Sums of weights may fall short of an exact similarity by this much.
 ROUNDING = 1e-9
-BANDS = 12
+BANDS = 16
 BAND_SAMPLES = 4
-# Shingles in fewer than this share of texts all get the highest weight. The share
-# is high so that a large group of near copies isn't pulled apart by its own size.
+# When a link is checked, shingles in fewer than this share of texts all weigh the
+# same. The share is high so that a large group of near copies isn't pulled apart by
+# its own size. Samples are drawn with all weights as they are.
 COMMON_SHARE = 0.5
 HIGHEST_WEIGHT = 1 + math.log(1 / COMMON_SHARE)
-COUNTERS = 65_536
+COUNTER_BITS = 20
+COUNTERS = 1 << COUNTER_BITS
+# Parts of the counters that tasks add up.
+COUNTER_PARTS = 64
 DRAWS = 65_536
 # Bits of the filter that finds candidate texts where they are read.
 FILTER_BITS = 1 << 23
@@ -49,69 +54,57 @@ def _texts(docs: DataFrame, key: str, text: str) -> DataFrame:
     return docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
 
 
-def common_shingles(
-    docs: DataFrame, text: str = "text", share: float = COMMON_SHARE
-) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and weights of the shingles found in at least ``share`` of all texts.
+def text_frequencies(docs: DataFrame, text: str = "text") -> tuple[np.ndarray, int]:
+    """In how many texts each shingle is, by the first bits of its hash, and the number of texts.
 
-    Their number is at most the mean text length divided by ``share``, whatever
-    the number of texts. The first pass adds up all shingles in a fixed number
-    of counters. Only shingles whose counter reaches the threshold can be
-    common, and the second pass counts those one by one. So the result is exact
-    and little is shuffled.
+    Shingles whose hashes begin alike share one of COUNTERS counters. So the table
+    has the same size for any number of texts, and a rare shingle counts as one
+    in about a text's mean length / COUNTERS of all texts.
     """
     texts = docs.select(F.col(text).cast("string").alias("text")).where("text is not null")
-    total = texts.count()
-    least = share * total
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = ShingleHasher(SHINGLE_WORDS)
         sums = np.zeros(COUNTERS, np.int64)
-        for batch in small_batches(batches):
-            shingles, _ = hasher.shingles(batch.column("text"))
-            sums += np.bincount((shingles % COUNTERS).astype(np.int64), minlength=COUNTERS)
-        used = np.flatnonzero(sums)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(sums[used])], names=["counter", "n"])
-
-    sums = texts.mapInArrow(add_up, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n"))
-    full = np.zeros(COUNTERS, bool)
-    full[[row["counter"] for row in sums.where(F.col("n") >= least).collect()]] = True
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = ShingleHasher(SHINGLE_WORDS)
-        for batch in small_batches(batches):
-            shingles, lengths = hasher.shingles(batch.column("text"))
-            likely = full[(shingles % COUNTERS).astype(np.int64)]
-            found = np.stack([np.repeat(np.arange(len(lengths)), lengths)[likely], shingles[likely].view(np.int64)])
-            values, counts = np.unique(np.unique(found, axis=1)[1], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(counts)], names=["shingle", "n"])
-
-    rows = []
-    if full.any():
-        counted = texts.mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-        rows = sorted(counted.where(F.col("n") >= least).collect(), key=lambda row: row["shingle"])
-    hashes = np.array([row["shingle"] for row in rows], np.int64)
-    return hashes, 1 + np.log(total / np.array([row["n"] for row in rows], np.float64))
+        for _, shingles, lengths in _sorted_shingles(batches):
+            new = np.ones(len(shingles), bool)
+            new[1:] = shingles[1:] != shingles[:-1]
+            new[np.cumsum(lengths) - lengths] = True
+            sums += np.bincount(_counter(shingles[new]), minlength=COUNTERS)
+        parts = sums.reshape(COUNTER_PARTS, -1)
+        used = np.flatnonzero(parts.any(axis=1))
+        sent = pa.array([parts[part].tobytes() for part in used], pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array(used), sent], names=["part", "sums"])
+
+    def total(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = sum(np.frombuffer(row.as_buffer(), np.int64) for batch in batches for row in batch["sums"])
+        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()]), pa.array([sums.tobytes()])], names=["part", "sums"])
+
+    schema = "part long, sums binary"
+    found = np.zeros((COUNTER_PARTS, COUNTERS // COUNTER_PARTS), np.int64)
+    for row in texts.mapInArrow(add_up, schema).groupBy("part").applyInArrow(total, schema).collect():
+        found[row["part"]] = np.frombuffer(row["sums"], np.int64)
+    return found.ravel(), texts.count()
+
+
+def _counter(shingles: np.ndarray) -> np.ndarray:
+    """The first bits of 64-bit hashes, or of their upper 32 bits."""
+    return (shingles >> (8 * shingles.itemsize - COUNTER_BITS)) & (COUNTERS - 1)
 
 
 class Weights:
-    """Turns the sorted shingles of a text into distinct ones with weights."""
+    """The inverse document frequency weight of every shingle."""
 
-    def __init__(self, hashes: np.ndarray, weights: np.ndarray):
-        self.hashes, self.weights = hashes, weights
+    def __init__(self, frequencies: np.ndarray, texts: int):
+        self.table = (1 + np.log(max(texts, 1) / np.clip(frequencies, 1, max(texts, 1)))).astype(np.float32)
 
-    def halved(self) -> Weights:
-        """The same weights for the upper 32 bits of each hash."""
-        return Weights(self.hashes >> 32, self.weights)
+    def limited(self) -> Weights:
+        """The same weights, but at most HIGHEST_WEIGHT."""
+        result = copy(self)
+        result.table = np.minimum(self.table, np.float32(HIGHEST_WEIGHT))
+        return result
 
     def of(self, shingles: np.ndarray) -> np.ndarray:
-        """Inverse document frequency weight of each shingle."""
-        result = np.full(len(shingles), HIGHEST_WEIGHT)
-        if len(self.hashes):
-            at = np.minimum(np.searchsorted(self.hashes, shingles), len(self.hashes) - 1)
-            known = self.hashes[at] == shingles
-            result[known] = self.weights[at[known]]
-        return result
+        return self.table[_counter(shingles)].astype(np.float64)
 
     def similarity(self, a: np.ndarray, b: np.ndarray) -> float:
         """Weighted Jaccard similarity of two texts given by their shingles."""
@@ -406,7 +399,8 @@ def group_near_copies(
     own. Each input row gives one output row.
     """
     texts = _texts(docs, key, text)
-    weights = Weights(*common_shingles(docs, text))
+    weights = Weights(*text_frequencies(docs, text))
+    checking = weights.limited()
     # One text stands for all that equal it.
     banded = written(band_texts(texts, weights), "banded-texts")
     distinct = banded.groupBy("digest").agg(F.min("key").alias("first"))
@@ -416,8 +410,8 @@ def group_near_copies(
     entries = written(entries.select("key", F.xxhash64("band", "value").alias("bucket")), "bands")
     shared = entries.groupBy("bucket").count().where("count > 1").select("bucket")
     buckets = written(entries.join(shared, "bucket"), "shared-bands")
-    candidates = written(shingle_texts(texts, weights, key_filter(buckets)), "candidate-texts")
-    labels = link_candidates(buckets, candidates, weights.halved(), similarity)
+    candidates = written(shingle_texts(texts, checking, key_filter(buckets)), "candidate-texts")
+    labels = link_candidates(buckets, candidates, checking, similarity)
     classes = distinct.join(labels, F.col("first") == F.col("node"), "left").select(
         "digest", F.coalesce("component", "first").alias("class_id")
     )

@@ -16,9 +16,10 @@ from encore.llm.bpe import LEARNT_PIECES, Encoder, encode_texts, encode_unsplit
 from encore.llm.decontaminate import Benchmark, find_contamination
 from encore.llm.jobs import word_tokenizer
 from encore.llm.language import fit_language_model, identify_language
-from encore.llm.near_copies import group_near_copies
+from encore.llm.near_copies import Weights, group_near_copies, text_frequencies
 from encore.llm.quality import host_verdicts, judge_documents, measure_texts
 from encore.llm.sharding import shard_documents
+from encore.llm.shingles import ShingleHasher
 
 WORDS = [f"w{i * 7919 % 9973}" for i in range(400)]
 TEXT = " ".join(WORDS)
@@ -117,6 +118,14 @@ def test_near_copies_share_a_class(spark):
     assert all(c == i for i, c in classes.items() if c != first)
 
 
+def test_each_shingle_weighs_by_the_texts_that_hold_it(spark):
+    texts = [f"{'a b c d e' if i % 4 == 0 else f'v{i} w x y z'}" for i in range(80)] + ["a b c d e a b c d e", None]
+    weights = Weights(*text_frequencies(docs(spark, texts)))
+    shingles, _ = ShingleHasher(5).shingles(pa.array(["a b c d e", "v1 w x y z"]))
+    assert np.allclose(weights.of(shingles.view(np.int64)), 1 + np.log([81 / 21, 81]))
+    assert np.array_equal(weights.of(shingles.view(np.int64) >> 32 << 32), weights.of((shingles.view(np.int64) >> 32).astype(np.int32)))
+
+
 def test_group_around_one_original(spark):
     """Copies that are near the original but not near each other."""
     texts = [changed(WORDS, {k + j * 57 for j in range(7)}) for k in range(20)] + [TEXT]
