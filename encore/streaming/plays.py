@@ -12,33 +12,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.plays import is_nonpositive, is_valid_play
+from encore.operators.plays import aggregate_interactions
 from encore.sources.tables import PLAY_COLUMNS
 from encore.streaming.common import (
     distinct_arrivals,
     event_time,
-    keyed_log_writer,
-    latest_rows,
     play_stream,
     run_until_caught_up,
+    totals_writer,
 )
 
 HOUR = "1 hour"
 
 
-def _valid_stream(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
-    return distinct_arrivals(play_stream(spark, source, max_files)).where(is_valid_play())
+def _add_up_valid(spark: SparkSession, source: str, work: str, totals, max_files: int | None) -> None:
+    """Store the ``totals`` of each batch's valid plays that were not received before."""
+    stream = play_stream(spark, source, max_files).where(is_valid_play())
+    writer = stream.writeStream.foreachBatch(totals_writer(f"{work}/updates", totals, f"{work}/received"))
+    run_until_caught_up(writer, f"{work}/checkpoint")
 
 
 # ------------------------------------------------------------ dedupe
 
 
 def dedupe_events(spark: SparkSession, source: str, work: str, max_files: int | None = None):
-    """Append each distinct row once to a clean play table (file sink)."""
-    stream = distinct_arrivals(play_stream(spark, source, max_files))
-    writer = stream.writeStream.format("parquet").outputMode("append").option(
-        "path", f"{work}/clean"
-    )
-    run_until_caught_up(writer, f"{work}/checkpoint")
+    """Append each distinct row once to a clean play table."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        distinct_arrivals(batch, batch_id, f"{work}/clean")
+
+    run_until_caught_up(play_stream(spark, source, max_files).writeStream.foreachBatch(write), f"{work}/checkpoint")
 
 
 def dedupe_events_table(spark: SparkSession, work: str) -> DataFrame:
@@ -52,44 +55,29 @@ def maintain_interactions(
     spark: SparkSession, source: str, work: str, max_files: int | None = None
 ):
     """Keep per-(listener, song) totals and latest play time; late rows count fully."""
-    totals = (
-        _valid_stream(spark, source, max_files)
-        .groupBy("user_id", "song_id")
-        .agg(
-            F.sum("play_count").cast("bigint").alias("play_count"),
-            F.max("last_played").alias("last_played"),
-        )
-    )
-    writer = totals.writeStream.outputMode("update").foreachBatch(
-        keyed_log_writer(f"{work}/updates")
-    )
-    run_until_caught_up(writer, f"{work}/checkpoint")
+    _add_up_valid(spark, source, work, aggregate_interactions, max_files)
 
 
 def interactions_table(spark: SparkSession, work: str) -> DataFrame:
-    return latest_rows(spark, f"{work}/updates", ["user_id", "song_id"])
+    return aggregate_interactions(spark.read.parquet(f"{work}/updates"))
 
 
 # ------------------------------------------------------------ song popularity
 
 
+def _pair_plays(plays: DataFrame) -> DataFrame:
+    return plays.groupBy("song_id", "user_id").agg(F.sum("play_count").cast("bigint").alias("play_count"))
+
+
 def maintain_song_popularity(
     spark: SparkSession, source: str, work: str, max_files: int | None = None
 ):
     """Running plays per (song, listener); song totals and listener counts follow."""
-    pairs = (
-        _valid_stream(spark, source, max_files)
-        .groupBy("song_id", "user_id")
-        .agg(F.sum("play_count").cast("bigint").alias("play_count"))
-    )
-    writer = pairs.writeStream.outputMode("update").foreachBatch(
-        keyed_log_writer(f"{work}/updates")
-    )
-    run_until_caught_up(writer, f"{work}/checkpoint")
+    _add_up_valid(spark, source, work, _pair_plays, max_files)
 
 
 def song_popularity_table(spark: SparkSession, work: str) -> DataFrame:
-    pairs = latest_rows(spark, f"{work}/updates", ["song_id", "user_id"])
+    pairs = _pair_plays(spark.read.parquet(f"{work}/updates"))
     return pairs.groupBy("song_id").agg(
         F.sum("play_count").cast("bigint").alias("play_count"),
         F.count(F.lit(1)).alias("listeners"),
@@ -99,30 +87,28 @@ def song_popularity_table(spark: SparkSession, work: str) -> DataFrame:
 # ------------------------------------------------------------ hourly plays
 
 
+def _hours_of_listeners(plays: DataFrame) -> DataFrame:
+    hours = plays.withColumn("hour", F.date_trunc("hour", F.col("last_played")))
+    return hours.groupBy("hour", "user_id").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.sum("play_count").cast("bigint").alias("plays"),
+    )
+
+
 def maintain_hourly_plays(
     spark: SparkSession, source: str, work: str, max_files: int | None = None
 ):
     """Plays per hour of play time, with no row dropped for lateness.
 
-    State is per (hour, listener), which yields exact listener counts.
+    Totals are kept per (hour, listener), which yields exact listener counts.
     """
-    per_user = (
-        _valid_stream(spark, source, max_files)
-        .withColumn("hour", F.date_trunc("hour", F.col("last_played")))
-        .groupBy("hour", "user_id")
-        .agg(
-            F.count(F.lit(1)).alias("records"),
-            F.sum("play_count").cast("bigint").alias("plays"),
-        )
-    )
-    writer = per_user.writeStream.outputMode("update").foreachBatch(
-        keyed_log_writer(f"{work}/updates")
-    )
-    run_until_caught_up(writer, f"{work}/checkpoint")
+    _add_up_valid(spark, source, work, _hours_of_listeners, max_files)
 
 
 def hourly_plays_table(spark: SparkSession, work: str) -> DataFrame:
-    rows = latest_rows(spark, f"{work}/updates", ["hour", "user_id"])
+    rows = spark.read.parquet(f"{work}/updates").groupBy("hour", "user_id").agg(
+        F.sum("records").alias("records"), F.sum("plays").alias("plays")
+    )
     return rows.groupBy("hour").agg(
         F.sum("records").cast("bigint").alias("records"),
         F.sum("plays").cast("bigint").alias("plays"),
@@ -200,19 +186,13 @@ def monitor_quality(
     late = F.timestamp_diff("MICROSECOND", F.col("last_played"), F.col("ingested_at")) > F.lit(
         late_after_hours * 3_600_000_000
     )
-    rows = (
-        play_stream(spark, source, max_files)
-        .withColumn("window_start", F.date_trunc("hour", "ingested_at").cast("timestamp_ntz"))
-        .groupBy("window_start", *PLAY_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .select(
-            "window_start",
-            *PLAY_COLUMNS,
-            "copies",
-            F.when(F.col("last_played").isNotNull(), late).otherwise(False).alias("is_late"),
-        )
-    )
-    writer = rows.writeStream.outputMode("update").foreachBatch(keyed_log_writer(f"{work}/updates"))
+
+    def copies(plays: DataFrame) -> DataFrame:
+        hours = plays.withColumn("window_start", F.date_trunc("hour", "ingested_at").cast("timestamp_ntz"))
+        rows = hours.groupBy("window_start", *PLAY_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+        return rows.withColumn("is_late", F.when(F.col("last_played").isNotNull(), late).otherwise(False))
+
+    writer = play_stream(spark, source, max_files).writeStream.foreachBatch(totals_writer(f"{work}/updates", copies))
     run_until_caught_up(writer, f"{work}/checkpoint")
 
 
@@ -221,7 +201,8 @@ def _null_required():
 
 
 def quality_table(spark: SparkSession, work: str) -> DataFrame:
-    rows = latest_rows(spark, f"{work}/updates", ["window_start", *PLAY_COLUMNS])
+    log = spark.read.parquet(f"{work}/updates")
+    rows = log.groupBy("window_start", *PLAY_COLUMNS, "is_late").agg(F.sum("copies").alias("copies"))
     copies = F.col("copies")
     return rows.groupBy("window_start").agg(
         F.sum(copies).cast("bigint").alias("total_rows"),

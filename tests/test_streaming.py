@@ -137,3 +137,27 @@ def test_day_merges_are_idempotent(spark, sf0001, tmp_path):
     got = INC.current_interactions(spark, target)
     want = PR.build_interactions(spark, sf0001)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_streams_keep_rows_and_totals_in_storage(spark, sf0001, tmp_path):
+    """No job remembers its rows in the memory of executors, however long the log is."""
+    for run in (SP.maintain_interactions, SP.maintain_song_popularity, SP.maintain_hourly_plays, SP.dedupe_events):
+        work = str(tmp_path / run.__name__)
+        run(spark, f"{sf0001}/play_events.parquet", work)
+        assert not (tmp_path / run.__name__ / "checkpoint" / "state").exists()
+
+
+def test_copies_in_later_files_count_once(spark, tmp_path):
+    """The rows are made up; some have no play time, song or arrival time."""
+    day = "2024-01-0%d 10:00:00"
+    rows = [(u, u % 3 or None, 2, day % (1 + u % 5), None, "web", day % (6 + u % 3) if u % 7 else None) for u in range(40)]
+    schema = "user_id long, song_id long, play_count long, last_played string, data_origin string, device string, ingested_at string"
+    plays = spark.createDataFrame(rows, schema)
+    plays = plays.withColumns({c: F.col(c).cast("timestamp_ntz") for c in ("last_played", "ingested_at")})
+    watched, hourly, clean = (str(tmp_path / name) for name in ("watched", "hourly", "clean"))
+    for part in (plays.where("user_id < 25"), plays, plays.where("user_id > 10")):
+        part.coalesce(1).write.mode("append").parquet(watched)
+        SP.maintain_hourly_plays(spark, watched, hourly, 1)
+        SP.dedupe_events(spark, watched, clean, 1)
+    assert SP.hourly_plays_table(spark, hourly).agg(F.sum("records"), F.sum("plays")).first()[:] == (26, 52)
+    assert SP.dedupe_events_table(spark, clean).count() == 40
