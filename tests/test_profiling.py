@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from encore.operators import plays
 from encore.plans import profiling as J
+from encore.sources.tables import read_play_events
 from tests.compare import assert_same
 
 CASES = [
@@ -49,3 +51,12 @@ def test_wide_matrix_matches_rows(spark, sf0001):
     assert [r["user_id"] for r in got] == sorted(rows)
     for r in got[:50]:
         assert {int(s): r[s] for s in songs if r[s]} == rows[r["user_id"]]
+
+
+def test_long_logs_get_more_tasks(spark, sf0001, monkeypatch):
+    events = read_play_events(spark, sf0001)
+    few = plays.interactions_from_events(events)
+    monkeypatch.setattr(plays, "TASK_ROWS", 100)
+    many = plays.interactions_from_events(events)
+    assert many.rdd.getNumPartitions() == -(-events.count() // 100) > 8
+    assert many.exceptAll(few).isEmpty() and few.exceptAll(many).isEmpty()
