@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from encore.operators import plays
+from encore.operators import plays, profile
 from encore.plans import profiling as J
 from encore.sources.tables import read_play_events
 from tests.compare import assert_same
@@ -60,3 +60,16 @@ def test_long_logs_get_more_tasks(spark, sf0001, monkeypatch):
     many = plays.interactions_from_events(events)
     assert many.rdd.getNumPartitions() == -(-events.count() // 100) > 8
     assert many.exceptAll(few).isEmpty() and few.exceptAll(many).isEmpty()
+
+
+def test_artist_counts_add_up_no_listener_twice(spark):
+    """Made-up plays; one song has no artist."""
+    cells = spark.createDataFrame([(1, 1, 2), (1, 2, 3), (2, 2, 1), (None, 1, 1), (3, 3, 9), (4, 4, 5)], "user_id long, song_id long, play_count long")
+    songs = spark.createDataFrame([(1, 7, "a"), (2, 7, "a"), (3, None, "b")], "song_id long, artist_id long, artist_name string")
+    found = profile.artist_popularity(cells, songs)
+    assert sorted(tuple(row) for row in found.select("rank", "artist_name", "plays", "listeners", "songs_played").collect()) == [
+        (1, "b", 9, 1, 1),
+        (2, "a", 7, 2, 2),
+    ]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan
