@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,22 +27,41 @@ WORD = re.compile(r"[^\W\d_]+")
 REMEMBERED_WORDS = 300_000
 
 
+@dataclass
+class Scores:
+    """Log scores of ``entries``, each a row of ``table`` with one column for each language, the best at 0."""
+
+    entries: pa.Array
+    table: np.ndarray
+
+    def rows(self) -> dict[str, int]:
+        return dict(zip(self.entries.to_pylist(), range(len(self.entries))))
+
+
 @dataclass
 class LanguageModel:
-    """Log frequencies by language; rows of each table align with ``languages``."""
+    """Scores of words and of character n-grams, packed as Spark sends them to every task."""
 
     languages: list[str]
-    words: dict[str, np.ndarray] = field(default_factory=dict)
-    grams: dict[str, np.ndarray] = field(default_factory=dict)
+    words: Scores
+    grams: Scores
 
-    def word_scores(self, word: str) -> np.ndarray | None:
+
+class WordScorer:
+    """Looks up words in a model."""
+
+    def __init__(self, model: LanguageModel):
+        self.model = model
+        self.words, self.grams = model.words.rows(), model.grams.rows()
+
+    def scores(self, word: str) -> np.ndarray | None:
         """Log score of one lower-case word in each language, best one at 0.
 
         None if the model knows neither the word nor any of its characters.
         """
         known = self.words.get(word)
         if known is not None:
-            return known
+            return self.model.words.table[known]
         padded = f"<{word}>"
         for size in range(min(LONGEST_GRAM, len(padded)), 0, -1):
             # Alone, the marks of a word's ends say nothing about the word.
@@ -52,24 +72,18 @@ class LanguageModel:
                 if gram in self.grams
             ]
             if found:
-                return np.mean(found, axis=0)
+                return self.model.grams.table[found].mean(axis=0)
         return None
 
 
-def _log_shares(rows: list, languages: list[str]) -> dict[str, np.ndarray]:
+def _log_shares(counts: pa.Table, languages: list[str]) -> Scores:
     """Smoothed log frequency of each entry per language, shifted to a best of 0."""
-    position = {lang: i for i, lang in enumerate(languages)}
-    totals = np.ones(len(languages))
-    counts: dict[str, np.ndarray] = {}
-    for row in rows:
-        entry = counts.setdefault(row["entry"], np.zeros(len(languages)))
-        entry[position[row["lang"]]] += row["n"]
-        totals[position[row["lang"]]] += row["n"]
-    scores = {}
-    for entry, n in counts.items():
-        logs = np.log((n + 0.5) / totals)
-        scores[entry] = logs - logs.max()
-    return scores
+    entries = counts["entry"].combine_chunks().dictionary_encode()
+    table = np.zeros((len(entries.dictionary), len(languages)))
+    position = pc.index_in(counts["lang"], pa.array(languages, pa.string()))
+    table[entries.indices.to_numpy(), position.to_numpy()] = counts["n"].to_numpy()
+    logs = np.log((table + 0.5) / (1 + table.sum(axis=0)))
+    return Scores(entries.dictionary, logs - logs.max(axis=1, keepdims=True, initial=-np.inf))
 
 
 def fit_language_model(
@@ -118,28 +132,27 @@ def fit_language_model(
         .agg(F.sum("n").alias("n"))
     )
     try:
-        word_rows = _frequent(words, ["lang"], min_share)
-        gram_rows = _frequent(grams, ["lang", "size"], min_share)
+        frequent = [_frequent(words, ["lang"], min_share), _frequent(grams, ["lang", "size"], min_share)]
     finally:
         words.unpersist()
-    languages = sorted({row["lang"] for row in word_rows})
-    return LanguageModel(
-        languages, _log_shares(word_rows, languages), _log_shares(gram_rows, languages)
-    )
+    languages = sorted({lang for counts in frequent for lang in counts["lang"].unique().to_pylist()})
+    return LanguageModel(languages, *[_log_shares(counts, languages) for counts in frequent])
 
 
-def _frequent(counts: DataFrame, within: list[str], min_share: float) -> list:
+def _frequent(counts: DataFrame, within: list[str], min_share: float) -> pa.Table:
+    """The entries that make up at least ``min_share`` of all, as compact columns instead of one object each."""
     totals = counts.groupBy(*within).agg(F.sum("n").alias("total"))
     return (
         counts.join(totals, within)
         .where(F.col("n") >= min_share * F.col("total"))
         .select("lang", "entry", "n")
-        .collect()
+        .toArrow()
     )
 
 
 def _classify(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seen: dict[str, int] = {}
+    scorer = WordScorer(model)
     # The last column is 1 for words that the model can score.
     table = np.zeros((1024, len(model.languages) + 1), np.float32)
 
@@ -148,7 +161,7 @@ def _classify(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterat
         at = len(seen)
         if at == len(table):
             table = np.concatenate([table, np.zeros_like(table)])
-        scores = model.word_scores(word)
+        scores = scorer.scores(word)
         table[at] = 0 if scores is None else np.append(scores, 1)
         seen[word] = at
         return at

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
@@ -89,6 +90,19 @@ def test_languages_of_unseen_words(spark):
     assert all(0 <= r["score"] <= 1 for r in found.values())
 
 
+def test_language_model_takes_little_memory(spark):
+    # Made-up words, all different.
+    words = " ".join("".join(chr(97 + n // 26**i % 26) for i in range(4)) for n in range(30_000))
+    labelled = spark.createDataFrame([(1, words, "en")], "doc_id long, text string, lang string")
+    tracemalloc.start()
+    try:
+        fit_language_model(labelled)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < 20_000_000
+
+
 def test_rare_language_is_learned_from_a_large_table(spark):
     # Made-up vocabularies; two of 3,000 documents are in the rare language.
     rows = [(i, f"the thing {i}", "en") for i in range(2998)] + [(i, "der ding das", "de") for i in range(2998, 3000)]
