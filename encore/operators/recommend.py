@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from encore.operators.joins import with_known_size
+from encore.operators.plays import log_parts
+
 PERSONALIZED = "personalizado"
 FALLBACK_UNKNOWN_USER = "popularidade_usuario_desconhecido"
 FALLBACK_NO_CANDIDATES = "popularidade_sem_candidatos"
@@ -37,25 +40,44 @@ def is_weighted(score_policy: str) -> bool:
     return score_policy == WEIGHTED_POLICY
 
 
+def unheard_offers(seeds: DataFrame, offers: Column, parts: int | None = None) -> DataFrame:
+    """One row for each song offered to a listener, except songs that they have heard.
+
+    ``seeds`` (user_id, seed_song_id, seed_plays) has a row for every song that a
+    listener has heard, and ``offers`` gives its list of (song_id, similarity),
+    which may be null. ``place`` counts from 0 in that list. Each row moves to its
+    listener once, to one of ``parts`` tasks if given, and is unfolded only there.
+    So single offers never move, and stay grouped by listener for what follows.
+    """
+    kept = ["user_id", "seed_song_id", "seed_plays"]
+    listened = seeds.select(*kept, offers.alias("offers")).repartition(*[parts] if parts else [], "user_id")
+    # The heard song itself comes before its list.
+    heard = F.struct(F.col("seed_song_id").alias("song_id"), F.lit(None).cast("double").alias("similarity"))
+    every = F.posexplode(F.concat(F.array(heard), F.coalesce("offers", F.array()))).alias("at", "offer")
+    known = F.min("at").over(Window.partitionBy("user_id", "song_id")) == 0
+    return (
+        listened.select(*kept, every)
+        .select(*kept, "at", "offer.*")
+        .withColumn("known", known)
+        .where(~F.col("known"))
+        .select("user_id", "song_id", "seed_song_id", "similarity", "seed_plays", (F.col("at") - 1).alias("place"))
+    )
+
+
 def unseen_candidates(interactions: DataFrame, neighbors: DataFrame) -> DataFrame:
     """(user, candidate, seed) rows: neighbours of heard songs not heard themselves.
 
     Neighbour lists are already cut, so removing heard songs afterwards may
-    leave a listener few or no rows.
+    leave a listener few or no rows. ``interactions`` is read twice, so it should
+    be stored.
     """
     seeds = interactions.select(
         "user_id", F.col("song_id").alias("seed_song_id"), F.col("play_count").alias("seed_plays")
     )
-    lists = neighbors.select(
-        F.col("song_id").alias("seed_song_id"),
-        F.col("neighbor_id").alias("song_id"),
-        "similarity",
-    )
-    expanded = seeds.join(lists, "seed_song_id")
-    heard = interactions.select("user_id", "song_id")
-    return expanded.join(heard, ["user_id", "song_id"], "left_anti").select(
-        "user_id", "song_id", "seed_song_id", "similarity", "seed_plays"
-    )
+    offer = F.struct(F.col("neighbor_id").alias("song_id"), "similarity")
+    lists = neighbors.groupBy(F.col("song_id").alias("seed_song_id")).agg(F.collect_list(offer).alias("offers"))
+    listened = seeds.join(lists, "seed_song_id", "left")
+    return unheard_offers(listened, F.col("offers"), log_parts(interactions)).drop("place")
 
 
 def candidate_scores(candidates: DataFrame, score_policy: str = "simple") -> DataFrame:
@@ -184,6 +206,8 @@ def recommend_known(
     ``asked`` (user_id, k) names listeners with plays and gives each their own
     list length instead of ``k``. ``within`` names a field of all ids, such as a
     day; listeners then get only songs that share theirs.
+
+    Personal lists are stored, so that candidates are built once.
     """
     scores = candidate_scores(unseen_candidates(interactions, neighbors), score_policy)
     if asked is None:
@@ -192,7 +216,8 @@ def recommend_known(
     else:
         users = _with_length(asked, None)
         personal = ranked_candidates(scores).join(users, "user_id").where(F.col("rank") <= F.col("k")).drop("k")
-    without = users.join(scores.select("user_id").distinct(), "user_id", "left_anti")
+    personal = with_known_size(personal, "personal-lists")
+    without = with_known_size(users.join(personal.select("user_id").distinct(), "user_id", "left_anti"), "without-list")
     return personal.unionByName(fallback_unheard(without, interactions, popularity, within=within))
 
 

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.operators.joins import with_known_size
 from encore.operators.plays import interactions_from_events
 from encore.operators.profile import song_popularity
 from encore.operators.recommend import (
@@ -143,10 +144,11 @@ class FittedItemModel:
         """
         length = F.col("k") if k is None else F.lit(check_k(k))
         users = users.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.max(length).alias("k"))
-        known_ids = self.interactions.select("user_id").distinct()
+        users = with_known_size(users, "listeners")
+        history = with_known_size(self.interactions.join(users, "user_id", "left_semi"), "histories")
+        known_ids = history.select("user_id").distinct()
         known = users.join(known_ids, "user_id", "left_semi")
         unknown = users.join(known_ids, "user_id", "left_anti")
-        history = self.interactions.join(known, "user_id", "left_semi")
         lists = recommend_known(
             history, self.neighbors, self.popularity, score_policy=self.params.score_policy, asked=known
         )

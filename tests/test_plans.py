@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from encore.operators import evaluate as E
 from encore.operators.plays import interactions_from_events
+from encore.operators.recommend import candidate_scores, top_k, unseen_candidates
 from encore.plans.model import ItemModel
 from encore.sources.tables import read_play_events
 
@@ -31,6 +32,15 @@ def test_lists_and_folds_stay_jvm_side(spark, sf0001):
         assert not [name for name in FORBIDDEN if name in text]
 
 
+def test_single_candidates_are_not_shuffled(spark):
+    cells = spark.createDataFrame([(1, 1, 2), (1, 2, 1), (2, 1, 1)], "user_id long, song_id long, play_count long")
+    near = spark.createDataFrame([(1, 2, 0.5), (1, 3, 0.25)], "song_id long, neighbor_id long, similarity double")
+    lists = top_k(candidate_scores(unseen_candidates(cells, near)), 5)
+    # The plan's text begins with its last step.
+    assert "Exchange" not in plan_text(lists).split("Generate")[0]
+    assert sorted((r.user_id, r.song_id, r.score) for r in lists.collect()) == [(1, 3, 0.25), (2, 2, 0.5), (2, 3, 0.25)]
+
+
 def test_validity_filters_reach_the_scan(spark, sf0001):
     # The exact-copy check needs every column, so only the filters can be pushed.
     events = read_play_events(spark, sf0001)
